@@ -96,3 +96,8 @@ def amount_text(a: Column) -> Column:
 def export_file_name(invoice_no: Column, client_key: Column) -> Column:
     """``<number>_<client key>.txt``, the name a printed invoice is exported under."""
     return F.concat(invoice_no.cast("string"), F.lit("_"), F.coalesce(client_key, F.lit("")), F.lit(".txt"))
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
