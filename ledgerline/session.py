@@ -39,25 +39,26 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """Root folder for tables and stream checkpoints that outlive one job.
 
     Read from ``spark.checkpoint.dir``; in local mode without that setting a
-    fresh private folder is used and registered as the checkpoint folder.
+    fresh private folder is used for the life of the application.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder of the cluster"
         )
-    folder = tempfile.mkdtemp(prefix="ledgerline-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_FOLDERS:
+        _LOCAL_FOLDERS[app] = tempfile.mkdtemp(prefix="ledgerline-")
+    return _LOCAL_FOLDERS[app]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
