@@ -28,13 +28,16 @@ def strip(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
-def _strip_expr(x: Column) -> Column:
-    return F.regexp_replace(x, _EDGE_SPACE, "")
+_MARKER = rf"{WHITE_SPACE_CLASS}*///{WHITE_SPACE_CLASS}*"
 
 
 def _split_on_marker(c: Column) -> Column:
-    """``a /// b`` becomes ``a⏎b``: split at every ``///``, strip each part."""
-    return F.array_join(F.transform(F.split(c, "///", -1), _strip_expr), "\n")
+    """``a /// b`` becomes ``a⏎b``: split at every ``///``, strip each part.
+
+    Written as one replacement of each marker and the white space around it,
+    then a strip of both ends, which gives the same text without a lambda.
+    """
+    return strip(F.regexp_replace(c, _MARKER, "\n"))
 
 
 def name_text(name: Column) -> Column:

@@ -87,14 +87,14 @@ def line_digit_runs(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_no", F.explode(digit_runs(F.col("line"))).alias("run"))
 
 
-def run_numbers(lines: DataFrame) -> DataFrame:
-    """``file_name, line_no, value``: numbers written as a whole digit run.
+def run_numbers(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """``keep`` columns and ``value``: numbers written as a whole digit run of a line.
 
     A run with a leading zero is not the plain text of any number except 0.
     """
-    runs = line_digit_runs(lines)
+    runs = lines.select(*keep, F.explode(digit_runs(F.col("line"))).alias("run"))
     plain = (F.substring("run", 1, 1) != "0") | (F.col("run") == "0")
-    return runs.where(plain).select("file_name", "line_no", F.col("run").try_cast("bigint").alias("value")).where(
+    return runs.where(plain).select(*keep, F.col("run").try_cast("bigint").alias("value")).where(
         F.col("value").isNotNull()
     )
 
@@ -105,21 +105,22 @@ def substring_numbers(lines: DataFrame, lengths: Column) -> DataFrame:
     Only substrings whose length is in ``lengths`` and that do not start with
     a zero are emitted (a number's plain text has no leading zero), so each is
     the text of exactly one number. ``whole`` marks a substring that is a
-    complete digit run.
+    complete digit run. Plain ``explode`` over the lengths and the start
+    positions keeps the work in generated code.
     """
-    runs = line_digit_runs(lines).withColumn("lens", lengths)
-    n_run = F.length("run")
-
-    def pieces(n: Column) -> Column:
-        starts = F.sequence(F.lit(1), n_run - n + 1)
-        return F.transform(
-            starts, lambda i: F.struct(F.substring("run", i, n).alias("text"), (n == n_run).alias("whole"))
-        )
-
-    fitting = F.filter("lens", lambda n: n <= n_run)
-    exploded = runs.select("file_name", "line_no", F.inline(F.flatten(F.transform(fitting, pieces))))
+    runs = line_digit_runs(lines).select(
+        "file_name", "line_no", "run", F.length("run").alias("run_len"), F.explode(lengths).alias("n")
+    ).where(F.col("n") <= F.col("run_len"))
+    starts = runs.select(
+        "file_name", "line_no", "run", "run_len", "n",
+        F.explode(F.sequence(F.lit(1), F.col("run_len") - F.col("n") + 1)).alias("i"),
+    )
+    pieces = starts.select(
+        "file_name", "line_no", F.substring(F.col("run"), F.col("i"), F.col("n")).alias("text"),
+        (F.col("n") == F.col("run_len")).alias("whole"),
+    )
     plain = (F.substring("text", 1, 1) != "0") | (F.col("text") == "0")
-    return exploded.where(plain).select(
+    return pieces.where(plain).select(
         "file_name", "line_no", F.col("text").try_cast("bigint").alias("value"), "whole"
     ).where(F.col("value").isNotNull())
 
@@ -157,7 +158,7 @@ def overdue_not_marked_paid(invoices: DataFrame, marks: DataFrame, as_of) -> Dat
 def _unpaid_rows(invoices: DataFrame, marks: DataFrame, lines: DataFrame, as_of, match: str) -> DataFrame:
     candidates = overdue_not_marked_paid(invoices, marks, as_of)
     if match == "substring":
-        found = numbers_in_statements(lines, candidates)
+        found = numbers_in_statements(lines, invoices)
     elif match == "token":
         found = numbers_as_runs(lines)
     else:
