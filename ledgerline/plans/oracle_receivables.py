@@ -114,3 +114,15 @@ WHERE t IS NULL OR NOT regexp_full_match(t, '[0-9]+')
    OR NOT EXISTS (SELECT 1 FROM invoices i WHERE i.invoice_no IS NOT NULL
                   AND CAST(i.invoice_no AS VARCHAR) = ltrim(m.t, '0') OR (i.invoice_no = 0 AND ltrim(m.t, '0') = ''))
 """
+
+RESENT_STATEMENT_FILES_SQL = """
+WITH f AS (
+  SELECT file_name, COUNT(*) AS lines, MIN(received_at) AS received_at,
+         string_agg(CAST(line_no AS VARCHAR) || chr(1) || line, chr(2) ORDER BY line_no) AS content
+  FROM bank_lines GROUP BY file_name),
+g AS (
+  SELECT content, COUNT(*) AS files, arg_min(file_name, (received_at, file_name)) AS original
+  FROM f GROUP BY content HAVING COUNT(*) >= 2)
+SELECT f.file_name, g.original, f.file_name = g.original AS is_original, f.lines
+FROM f JOIN g ON f.content = g.content
+"""
