@@ -121,7 +121,7 @@ def list_statement_files(spark: SparkSession, folder: str) -> DataFrame:
     hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(hadoop_conf)
-    rows = [(s.getPath().getName(), s.getPath().toString()) for s in fs.listStatus(root) if s.isFile()]
+    rows = [(s.getPath().getName(), s.getPath().toUri().toString()) for s in fs.listStatus(root) if s.isFile()]
     return spark.createDataFrame(rows, "file_name string, path string")
 
 
