@@ -54,16 +54,20 @@ def description_text(d: Column) -> Column:
 
     Explicit ``///`` breaks win; otherwise a description longer than the wrap
     width breaks after its first colon, or, without a colon, between the two
-    halves of its space-separated words.
+    halves of its words split at single spaces (empty words count). The
+    halves are cut at the k-th space with ``substring_index`` instead of
+    building an array of words, so very long descriptions cost one pass.
     """
     long_text = F.char_length(d) > WRAP_WIDTH
     colon_at = F.instr(d, ":")
     before_colon = strip(F.substring(d, F.lit(1), colon_at - 1))
     after_colon = strip(F.expr("substr(description_value, instr(description_value, ':') + 1)"))
-    words = F.split(d, " ", -1)
-    half = F.floor(F.size(words) / 2).cast("int")
-    first_half = F.array_join(F.slice(words, F.lit(1), half), " ")
-    second_half = F.array_join(F.slice(words, half + 1, F.size(words) - half), " ")
+    half = "CAST(floor((char_length(description_value) - char_length(replace(description_value, ' ', '')) + 1) / 2) AS INT)"
+    first_half = F.expr(f"substring_index(description_value, ' ', {half})")
+    second_half = F.expr(
+        f"CASE WHEN {half} = 0 THEN description_value "
+        f"ELSE substr(description_value, char_length(substring_index(description_value, ' ', {half})) + 2) END"
+    )
     return (
         F.when(d.isNull(), F.lit(""))
         .when(d.contains("///"), _split_on_marker(d))

@@ -15,6 +15,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.picking import one_row_per_key
+
 INVOICE_COLUMNS = ["invoice_no", "issued_on", "due_on", "client_key", "description", "amount"]
 CLIENT_DETAIL_COLUMNS = ["client_name", "company_id", "tax_id", "address"]
 LEDGER_COLUMNS = [
@@ -131,27 +133,19 @@ def duplicate_invoice_numbers(ledger: DataFrame) -> DataFrame:
 def first_row_per_number(rows: DataFrame, order: list[str], keep: list[str]) -> DataFrame:
     """One row per non-null ``invoice_no``: the least by ``order``, ascending, nulls first.
 
-    Most numbers occur once. Rows are counted per number (a hash aggregate
-    over the number alone); numbers that occur once pass straight through an
-    anti join with the repeated numbers, which adaptive execution broadcasts
-    when that set is small, so full rows are not shuffled. Only the rows of
-    repeated numbers are reduced with ``min`` over a struct, which compares
-    field by field with nulls first.
+    Repeated numbers are reduced with ``min`` over a struct, which compares
+    field by field with nulls first; numbers that occur once pass through
+    without a sort (see ``one_row_per_key``).
     """
     rest = [c for c in keep if c not in order and c != "invoice_no"]
-    numbered = rows.where(F.col("invoice_no").isNotNull())
-    repeated = (
-        numbered.groupBy("invoice_no").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("invoice_no")
-    )
-    out_cols = [c for c in keep if c != "invoice_no"]
-    single = numbered.join(repeated, "invoice_no", "left_anti").select("invoice_no", *out_cols)
-    picked = (
-        numbered.join(repeated, "invoice_no", "left_semi")
-        .groupBy("invoice_no")
-        .agg(F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_first"))
-        .select("invoice_no", *[F.col(f"_first.{c}").alias(c) for c in out_cols])
-    )
-    return single.unionByName(picked)
+    out_cols = ["invoice_no", *[c for c in keep if c != "invoice_no"]]
+
+    def least(group: DataFrame) -> DataFrame:
+        return group.groupBy("invoice_no").agg(
+            F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_first")
+        ).select("invoice_no", *[F.col(f"_first.{c}").alias(c) for c in out_cols[1:]])
+
+    return one_row_per_key(rows, ["invoice_no"], least, out_cols)
 
 
 def invoice_by_number(ledger: DataFrame, numbers: DataFrame | Iterable[int] | None = None) -> DataFrame:

@@ -221,8 +221,10 @@ def revenue_by_client_year(invoices: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("invoice_rows"),
         )
     )
-    year_total = F.sum("revenue").over(Window.partitionBy("year"))
-    return per.select(
+    # one row per year: small, so the join below is a broadcast chosen at run time
+    totals = per.groupBy("year").agg(F.sum("revenue").alias("year_total"))
+    year_total = F.col("year_total")
+    return per.join(totals, "year").select(
         "client_key", F.col("year").cast("int").alias("year"), "revenue", "invoice_rows",
         F.when(year_total != 0, (F.col("revenue").cast("double") / year_total.cast("double"))).alias("share"),
     )
