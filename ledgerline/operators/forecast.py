@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.statements import booking_date
 from ledgerline.operators.ledger import first_row_per_number
+from ledgerline.operators.parallel import spread
 from ledgerline.operators.receivables import run_numbers
 from ledgerline.operators.revenue import MONEY_SUM, monthly_series
 
@@ -26,7 +27,7 @@ def _as_date(as_of) -> Column:
 
 def first_payments(lines: DataFrame) -> DataFrame:
     """``invoice_no, paid_on``: the earliest booking date of a line naming each number."""
-    dated = lines.select("file_name", "line_no", "line", booking_date(F.col("line")).alias("booked_on")).where(
+    dated = spread(lines.select("line")).select("line", booking_date(F.col("line")).alias("booked_on")).where(
         F.col("booked_on").isNotNull()
     )
     tokens = run_numbers(dated, keep=("booked_on",))

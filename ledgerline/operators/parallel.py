@@ -1,0 +1,19 @@
+"""Spreading CPU-heavy row work over all cores when a scan yields few splits.
+
+A small table stored in one Parquet file with one or two row groups is read
+by one or two tasks, and per-row text work (regular expressions, layout) then
+uses one or two cores. When a frame has fewer partitions than the cluster
+has cores it is redistributed round-robin first. Large inputs already have
+many more splits than cores, so for them nothing changes and no shuffle is added.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.digits import digit_runs, is_ascii_digits
 from ledgerline.functions.text import strip
+from ledgerline.operators.parallel import spread
 
 # Age bands of overdue money, in days since the due date.
 AGE_BANDS = [("1-30", 1, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("91-365", 91, 365), ("over_365", 366, None)]
@@ -84,7 +85,9 @@ def number_lengths(invoices: DataFrame) -> Column:
 
 def line_digit_runs(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, run``: every maximal run of ASCII digits of every line."""
-    return lines.select("file_name", "line_no", F.explode(digit_runs(F.col("line"))).alias("run"))
+    return spread(lines.select("file_name", "line_no", "line")).select(
+        "file_name", "line_no", F.explode(digit_runs(F.col("line"))).alias("run")
+    )
 
 
 def run_numbers(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
@@ -92,7 +95,7 @@ def run_numbers(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no
 
     A run with a leading zero is not the plain text of any number except 0.
     """
-    runs = lines.select(*keep, F.explode(digit_runs(F.col("line"))).alias("run"))
+    runs = spread(lines.select(*keep, "line")).select(*keep, F.explode(digit_runs(F.col("line"))).alias("run"))
     plain = (F.substring("run", 1, 1) != "0") | (F.col("run") == "0")
     return runs.where(plain).select(*keep, F.col("run").try_cast("bigint").alias("value")).where(
         F.col("value").isNotNull()
@@ -152,18 +155,35 @@ def overdue_not_marked_paid(invoices: DataFrame, marks: DataFrame, as_of) -> Dat
     """Overdue rows whose number is not on the paid list; null numbers stay."""
     d = _as_date(as_of)
     overdue = invoices.where(F.col("due_on") < d).select("invoice_no", "issued_on", "due_on", "client_key", "amount")
-    return overdue.join(paid_set(marks), "invoice_no", "left_anti")
+    return exclude_marked_paid(overdue, marks)
 
 
-def _unpaid_rows(invoices: DataFrame, marks: DataFrame, lines: DataFrame, as_of, match: str) -> DataFrame:
-    candidates = overdue_not_marked_paid(invoices, marks, as_of)
+def exclude_marked_paid(invoices: DataFrame, marks: DataFrame) -> DataFrame:
+    """Invoice rows whose number is not on the paid list (an anti join); null numbers stay."""
+    return invoices.join(paid_set(marks), "invoice_no", "left_anti")
+
+
+def exclude_statement_matches(
+    invoices: DataFrame, lines: DataFrame, match: str = "substring", numbers_from: DataFrame | None = None
+) -> DataFrame:
+    """Invoice rows whose number no statement line mentions (an anti join on the number).
+
+    ``match='substring'`` counts a number anywhere in a line; ``'token'``
+    needs it to be a whole digit run. ``numbers_from`` is the table whose
+    number lengths bound the substrings (by default ``invoices``).
+    """
     if match == "substring":
-        found = numbers_in_statements(lines, invoices)
+        found = numbers_in_statements(lines, numbers_from if numbers_from is not None else invoices)
     elif match == "token":
         found = numbers_as_runs(lines)
     else:
         raise ValueError(f"match must be 'substring' or 'token', not {match!r}")
-    return candidates.join(found, "invoice_no", "left_anti")
+    return invoices.join(found, "invoice_no", "left_anti")
+
+
+def _unpaid_rows(invoices: DataFrame, marks: DataFrame, lines: DataFrame, as_of, match: str) -> DataFrame:
+    candidates = overdue_not_marked_paid(invoices, marks, as_of)
+    return exclude_statement_matches(candidates, lines, match, numbers_from=invoices)
 
 
 def unpaid_invoices(invoices: DataFrame, marks: DataFrame, lines: DataFrame, as_of, match: str = "substring") -> DataFrame:

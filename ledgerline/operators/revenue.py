@@ -159,6 +159,35 @@ def statistics_report(invoices: DataFrame, as_of, n: int = 3) -> DataFrame:
     )
 
 
+def revenue_summary(invoices: DataFrame, as_of, n: int = 3) -> DataFrame:
+    """The statistics report under its operator name; see ``statistics_report``."""
+    return statistics_report(invoices, as_of, n)
+
+
+# Turnover limit for a Czech sole trader who is not a VAT payer, in CZK per
+# twelve months; a parameter, since the limit is set by law and changes.
+TURNOVER_LIMIT = 2_000_000
+
+
+def rolling_turnover(invoices: DataFrame, months: int = 12, limit: int = TURNOVER_LIMIT) -> DataFrame:
+    """Revenue of the last ``months`` calendar months at each month end, against a limit.
+
+    Each month's sum is sent to the ``months`` month ends it counts towards and
+    summed there, so the rolling total is an aggregation rather than a window
+    over all months; empty months count as zero.
+    """
+    s = monthly_series(invoices).select("period_start", "revenue")
+    spread_to = s.select(
+        F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("k"), "period_start", "revenue"
+    ).select(F.add_months("period_start", F.col("k")).alias("target"), "revenue")
+    rolling = spread_to.groupBy("target").agg(F.sum("revenue").cast(MONEY_SUM).alias("rolling_revenue"))
+    out = s.join(rolling.withColumnRenamed("target", "period_start"), "period_start")
+    return out.select(
+        F.last_day("period_start").alias("period_end"), "revenue", "rolling_revenue",
+        (F.col("rolling_revenue") > F.lit(limit)).alias("over_limit"),
+    )
+
+
 def last_periods(series: DataFrame, n: int) -> DataFrame:
     """The last ``n`` rows of a period series, oldest first (a top-k, not a full sort)."""
     return series.orderBy(F.col("period_end").desc()).limit(n).orderBy("period_end")

@@ -128,3 +128,12 @@ FROM r WHERE rank <= 10 ORDER BY rank
 
 MONTHLY_REPORT_SQL = LAST_MONTHS_SQL
 QUARTERLY_REPORT_SQL = LAST_QUARTERS_SQL
+
+ROLLING_TURNOVER_SQL = f"""
+WITH {_MONTHS_CTE}
+SELECT period_end, revenue,
+       CAST(SUM(revenue) OVER (ORDER BY period_end ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS DECIMAL(28,2))
+         AS rolling_revenue,
+       SUM(revenue) OVER (ORDER BY period_end ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) > 2000000 AS over_limit
+FROM monthly
+"""

@@ -74,3 +74,7 @@ def run_top_clients(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 def run_invoice_amount_quantiles(spark: SparkSession, data_dir: str, eps: float = 0.01) -> DataFrame:
     return R.invoice_amount_quantiles(_inv(spark, data_dir), eps)
+
+
+def run_rolling_turnover(spark: SparkSession, data_dir: str, months: int = 12, limit: int = R.TURNOVER_LIMIT) -> DataFrame:
+    return R.rolling_turnover(_inv(spark, data_dir), months, limit)
