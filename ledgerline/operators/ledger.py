@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.picking import one_row_per_key
+from ledgerline.operators.picking import bounded_broadcast, one_row_per_key
 
 INVOICE_COLUMNS = ["invoice_no", "issued_on", "due_on", "client_key", "description", "amount"]
 CLIENT_DETAIL_COLUMNS = ["client_name", "company_id", "tax_id", "address"]
@@ -116,9 +116,10 @@ def duplicate_invoice_numbers(ledger: DataFrame) -> DataFrame:
 
     Counting per number is a partial aggregation, so a number repeated on a
     huge number of rows is collapsed before the shuffle; the rows are then
-    picked by a semi join against the (small) set of repeated numbers.
+    picked by a semi join against the set of repeated numbers, broadcast when
+    its size is within bounds so the ledger rows are not shuffled.
     """
-    repeated = (
+    repeated = bounded_broadcast(
         ledger.where(F.col("invoice_no").isNotNull())
         .groupBy("invoice_no")
         .agg(F.count(F.lit(1)).alias("rows"))

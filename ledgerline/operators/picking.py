@@ -15,13 +15,29 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Largest key set that is broadcast: a million keys make a hash table of tens
+# of megabytes on each executor. Larger sets are joined with a shuffle.
+BROADCAST_KEY_LIMIT = 1_000_000
+
+
+def bounded_broadcast(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """Mark a key set for broadcast when it has at most ``limit`` rows, else leave it to a shuffle join.
+
+    The planner cannot estimate the size of an aggregate, so without this it
+    plans a sort-merge join and shuffles the large side before adaptive
+    execution can switch to a broadcast. Counting the keys is one small job.
+    """
+    return F.broadcast(keys) if keys.count() <= limit else keys
+
 
 def one_row_per_key(
     rows: DataFrame, key: Sequence[str], reduce_repeated: Callable[[DataFrame], DataFrame], columns: Sequence[str]
 ) -> DataFrame:
     """``columns`` of one row per non-null key; ``reduce_repeated`` picks among repeated keys."""
     keyed = rows.where(F.col(key[0]).isNotNull()) if len(key) == 1 else rows.dropna(subset=list(key))
-    repeated = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
+    repeated = bounded_broadcast(
+        keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
+    )
     single = keyed.join(repeated, list(key), "left_anti").select(*columns)
     picked = reduce_repeated(keyed.join(repeated, list(key), "left_semi")).select(*columns)
     return single.unionByName(picked)
