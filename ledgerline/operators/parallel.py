@@ -9,11 +9,15 @@ many more splits than cores, so for them nothing changes and no shuffle is added
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (PySparkNotImplementedError, AttributeError):
+        # sessions without direct access to the scheduler keep the scan's own split
+        return df
+    return df.repartition(cores) if splits < cores else df

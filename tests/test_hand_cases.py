@@ -17,6 +17,7 @@ D = dt.date.fromisoformat
 
 @pytest.fixture(scope="module")
 def book(spark):
+    # made-up ledger, register, paid list, statement and supplier for the worked examples
     invoices = spark.createDataFrame([
         (2024009, D("2024-12-20"), D("2025-01-03"), "alfa", "Audit", Decimal("1000.90")),
         (2025001, D("2025-01-10"), D("2025-01-24"), "alfa", "Analysis /// Report", Decimal("2000")),

@@ -30,6 +30,7 @@ def test_approx_references_within_five_percent(spark, data_root):
 def test_resent_files_need_identical_lines(spark):
     t = dt.datetime(2024, 1, 1)
     later = dt.datetime(2024, 2, 1)
+    # made-up statement files: copies under other names, near copies and empty lines
     rows = [
         ("a.csv", 1, "x", t), ("a.csv", 2, "y", t),
         ("a (1).csv", 1, "x", later), ("a (1).csv", 2, "y", later),
