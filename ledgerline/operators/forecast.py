@@ -26,12 +26,19 @@ def _as_date(as_of) -> Column:
 
 
 def first_payments(lines: DataFrame) -> DataFrame:
-    """``invoice_no, paid_on``: the earliest booking date of a line naming each number."""
-    dated = spread(lines.select("line")).select("line", booking_date(F.col("line")).alias("booked_on")).where(
-        F.col("booked_on").isNotNull()
-    )
+    """``invoice_no, paid_on``: the earliest booking date of a line naming each number.
+
+    Lines without a date are dropped after the aggregation (``min`` skips
+    nulls) rather than before it, so the date pattern is evaluated after the
+    rows are spread over the cores and not pushed into the scan.
+    """
+    dated = spread(lines.select("line")).select("line", booking_date(F.col("line")).alias("booked_on"))
     tokens = run_numbers(dated, keep=("booked_on",))
-    return tokens.groupBy(F.col("value").alias("invoice_no")).agg(F.min("booked_on").alias("paid_on"))
+    return (
+        tokens.groupBy(F.col("value").alias("invoice_no"))
+        .agg(F.min("booked_on").alias("paid_on"))
+        .where(F.col("paid_on").isNotNull())
+    )
 
 
 def _invoice_terms(invoices: DataFrame) -> DataFrame:

@@ -146,27 +146,33 @@ def unpaid_invoices(
 ) -> DataFrame:
     """The unpaid list for ``as_of``, shrinking as statement lines arrive.
 
-    The list starts as the overdue rows not marked paid; every micro-batch
-    removes the rows whose number occurs in one of its lines. Removal is
-    idempotent, so a replayed batch changes nothing, and a removed invoice
-    never returns.
+    The starting list (overdue rows not marked paid) is written once. Each
+    micro-batch appends only the invoice numbers its lines mention, under
+    its batch id (a replayed batch rewrites its own partition), so the work
+    per batch follows the batch, not the size of the list. The current list
+    is the starting list without every number found so far; a number once
+    found never returns.
     """
-    out = tables + "/unpaid"
+    base_path, found_path = tables + "/unpaid_base", tables + "/found_numbers"
     spark = lines.sparkSession
 
     def base() -> DataFrame:
         return overdue_not_marked_paid(invoices, marks, as_of).select(*UNPAID_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = read_or_none(spark, out)
-        if current is None:
-            current = base()
-        found = numbers_in_statements(batch, invoices)
-        replace_all(current.join(found, "invoice_no", "left_anti").select(*UNPAID_COLUMNS), out)
+        if read_or_none(spark, base_path) is None:
+            replace_all(base(), base_path)
+        found = numbers_in_statements(batch, invoices).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(found_path))
 
     run_to_end(lines.writeStream.foreachBatch(write), checkpoint)
-    current = read_or_none(spark, out)
-    return (base() if current is None else current).select(*UNPAID_COLUMNS)
+    start = read_or_none(spark, base_path)
+    start = base() if start is None else start.select(*UNPAID_COLUMNS)
+    found = read_or_none(spark, found_path)
+    if found is None:
+        return start
+    return start.join(found.select("invoice_no").distinct(), "invoice_no", "left_anti").select(*UNPAID_COLUMNS)
 
 
 def late_statement_files(lines: DataFrame, tables: str, checkpoint: str, lag_days: int = 31) -> DataFrame:
