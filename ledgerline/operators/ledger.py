@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.picking import bounded_broadcast, one_row_per_key
@@ -266,3 +266,39 @@ def late_cooperation_starts(starts: DataFrame, invoices: DataFrame) -> DataFrame
         F.col("rows_before_start").cast("bigint").alias("rows_before_start"),
         F.col("footerless_rows").cast("bigint").alias("footerless_rows"),
     )
+
+
+# Invoice numbers are the year of issue followed by a sequence of this many digits.
+SEQUENCE_DIGITS = 9
+
+
+def invoice_number_gaps(invoices: DataFrame, sequence_digits: int = SEQUENCE_DIGITS) -> DataFrame:
+    """Missing numbers in each year's invoice series: ``year, first_missing, last_missing, missing``.
+
+    Invoices are numbered year by year without gaps, so a missing number
+    within a year's range is worth checking. Numbers whose successor is
+    absent and numbers whose predecessor is absent are found with anti joins
+    on the number (no sort of a whole year in one task); only those few
+    boundaries are then paired, in order, within each year.
+    """
+    base = 10 ** sequence_digits
+    nums = (
+        invoices.where(F.col("invoice_no") > 0)
+        .select("invoice_no").distinct()
+        .select("invoice_no", (F.col("invoice_no") / F.lit(base)).cast("bigint").alias("year"))
+    )
+    nxt = nums.select((F.col("invoice_no") - 1).alias("invoice_no"))
+    prv = nums.select((F.col("invoice_no") + 1).alias("invoice_no"))
+    gap_starts = nums.join(nxt, "invoice_no", "left_anti").select("year", (F.col("invoice_no") + 1).alias("first_missing"))
+    gap_ends = nums.join(prv, "invoice_no", "left_anti").select("year", (F.col("invoice_no") - 1).alias("last_missing"))
+    order_start = Window.partitionBy("year").orderBy("first_missing")
+    order_end = Window.partitionBy("year").orderBy("last_missing")
+    # within a year the k-th gap start belongs to the (k+1)-th run start; the
+    # last start of a year (after its highest number) has no end and drops out
+    starts = gap_starts.withColumn("k", F.row_number().over(order_start))
+    ends = gap_ends.withColumn("k", F.row_number().over(order_end) - 1)
+    gaps = starts.join(ends, ["year", "k"])
+    return gaps.select(
+        F.col("year").cast("int").alias("year"), "first_missing", "last_missing",
+        (F.col("last_missing") - F.col("first_missing") + 1).alias("missing"),
+    )

@@ -65,3 +65,7 @@ def run_cooperation_start_by_client(spark: SparkSession, data_dir: str) -> DataF
 def run_late_cooperation_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return L.late_cooperation_starts(t.coop_starts, t.invoices)
+
+
+def run_invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.invoice_number_gaps(Tables(spark, data_dir).invoices)

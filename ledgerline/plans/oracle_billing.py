@@ -55,7 +55,7 @@ FROM d GROUP BY entry_id HAVING COUNT(*) >= 2
 
 FEES_BY_CLIENT_MONTH_SQL = f"""
 WITH {_LATEST}, {_priced('latest')}
-SELECT client_key, CAST(date_trunc('month', logged_at AT TIME ZONE 'UTC') AS DATE) AS month,
+SELECT client_key, CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(epoch(logged_at) / 86400) AS INTEGER)) AS DATE) AS month,
        COUNT(*) AS entries, COUNT(fee) AS priced_entries,
        CAST(COALESCE(SUM(seconds), 0) AS BIGINT) AS seconds, CAST(COALESCE(SUM(fee), 0) AS BIGINT) AS fee
 FROM priced GROUP BY 1, 2
@@ -63,7 +63,7 @@ FROM priced GROUP BY 1, 2
 
 HOURS_BY_CLIENT_YEAR_SQL = f"""
 WITH {_LATEST}, {_priced('latest')}
-SELECT client_key, CAST(year(logged_at AT TIME ZONE 'UTC') AS INTEGER) AS year,
+SELECT client_key, CAST(year(DATE '1970-01-01' + CAST(floor(epoch(logged_at) / 86400) AS INTEGER)) AS INTEGER) AS year,
        SUM(seconds) / 3600.0 AS hours, CAST(SUM(fee) AS BIGINT) AS fee,
        CASE WHEN SUM(seconds) <> 0 THEN SUM(fee) / (SUM(seconds) / 3600.0) END AS effective_rate
 FROM priced WHERE seconds IS NOT NULL AND fee IS NOT NULL GROUP BY 1, 2
@@ -82,6 +82,6 @@ SELECT p.client_key, l.last_invoiced_on, COUNT(*) AS entries,
        CAST(COALESCE(SUM(seconds), 0) AS BIGINT) AS seconds, CAST(COALESCE(SUM(fee), 0) AS BIGINT) AS fee
 FROM priced p LEFT JOIN last l ON l.client_key = p.client_key
 WHERE p.client_key IS NOT NULL
-  AND (l.last_invoiced_on IS NULL OR CAST(p.logged_at AT TIME ZONE 'UTC' AS DATE) > l.last_invoiced_on)
+  AND (l.last_invoiced_on IS NULL OR (DATE '1970-01-01' + CAST(floor(epoch(p.logged_at) / 86400) AS INTEGER)) > l.last_invoiced_on)
 GROUP BY p.client_key, l.last_invoiced_on
 """

@@ -33,7 +33,7 @@ STREAM_TIME_FEES_SQL = TIME_FEE_REPORT_SQL
 
 STREAM_DAILY_FEES_SQL = f"""
 WITH {_LATEST}, src AS (SELECT * FROM latest), priced AS ({_PRICED})
-SELECT client_key, CAST(logged_at AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS entries,
+SELECT client_key, (DATE '1970-01-01' + CAST(floor(epoch(logged_at) / 86400) AS INTEGER)) AS day, COUNT(*) AS entries,
        CAST(COALESCE(SUM(fee), 0) AS BIGINT) AS fee
 FROM priced GROUP BY 1, 2
 """
