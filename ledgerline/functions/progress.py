@@ -28,10 +28,14 @@ DARK_BLOCK, LIGHT_BLOCK = "▓", "▒"
 
 
 def months_left(issued_on: Column, retirement_on: Column) -> Column:
-    """floor(days to retirement / 30.416), never below 0, computed exactly."""
-    days = F.datediff(retirement_on, issued_on)
-    ratio = (days * F.lit(1000)).cast("decimal(20,0)") / F.lit(DAYS_PER_MONTH_MILLI)
-    return F.greatest(F.floor(ratio), F.lit(0)).cast("int")
+    """floor(days to retirement / 30.416), never below 0, computed exactly.
+
+    The numerator is first made a multiple of the divisor (``pmod`` is the
+    non-negative remainder), so the division that follows is exact.
+    """
+    milli = F.datediff(retirement_on, issued_on).cast("bigint") * F.lit(1000)
+    whole = milli - F.pmod(milli, F.lit(DAYS_PER_MONTH_MILLI))
+    return F.greatest((whole / F.lit(DAYS_PER_MONTH_MILLI)).cast("int"), F.lit(0))
 
 
 def tenure_phrase(t: Column) -> Column:

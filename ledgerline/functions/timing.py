@@ -34,15 +34,19 @@ def duration_seconds(d: Column) -> Column:
 def fee(seconds: Column, rate: Column) -> Column:
     """floor(seconds * rate / 3600), exactly, also for negative rates."""
     x = F.try_multiply(seconds, rate)
-    whole = (x - F.pmod(x, F.lit(3600))).cast("decimal(38,0)")
-    return (whole / F.lit(3600)).cast("bigint")
+    whole = x - F.pmod(x, F.lit(3600))
+    # ``whole`` is a multiple of 3600, so the quotient is exact below 2**53
+    return F.when(F.abs(whole) < F.lit(2**53), (whole / F.lit(3600)).cast("bigint")).otherwise(
+        (whole.cast("decimal(38,0)") / F.lit(3600)).cast("bigint")
+    )
 
 
 def hours(seconds: Column) -> Column:
     """seconds / 3600 rounded to three places, halves up, as DECIMAL(18,3)."""
-    scaled = (seconds * F.lit(1000) + F.lit(1800)).cast("decimal(38,0)")
-    milli = F.floor(scaled / F.lit(3600))
-    return (milli.cast("decimal(18,0)") / F.lit(1000)).cast("decimal(18,3)")
+    scaled = seconds * F.lit(1000) + F.lit(1800)
+    milli = ((scaled - F.pmod(scaled, F.lit(3600))) / F.lit(3600)).cast("bigint")
+    # thousandths below 2**53 divide by 1000 into a double that rounds back exactly to 3 places
+    return (milli / F.lit(1000.0)).cast("decimal(18,3)")
 
 
 def hours_text(h: Column) -> Column:
