@@ -67,7 +67,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(work_dir(spark), "rdd"))
 
 
+# Version of the layout of stored job state; a new layout starts from fresh
+# folders instead of resuming state it cannot read.
+STATE_LAYOUT = 2
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """Stable folder of one job over given inputs, so a rerun resumes its state."""
     digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:16]
-    return f"{work_dir(spark)}/ledgerline/{job}/{digest}"
+    return f"{work_dir(spark)}/ledgerline/state-v{STATE_LAYOUT}/{job}/{digest}"

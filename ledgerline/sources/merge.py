@@ -36,6 +36,22 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
     return None if df is None else df.drop(BUCKET)
 
 
+def bucket_of(key: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
+    """The bucket a key falls into; the same function ``upsert`` partitions by."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets))
+
+
+def rows_for_keys(spark: SparkSession, path: str, keys: DataFrame, key: Sequence[str],
+                  buckets: int = DEFAULT_BUCKETS) -> DataFrame | None:
+    """Stored rows of the given keys, reading only the buckets those keys fall into."""
+    stored = read_or_none(spark, path)
+    if stored is None:
+        return None
+    # at most ``buckets`` distinct values, so broadcasting them is bounded
+    touched = keys.select(bucket_of(key, buckets).alias(BUCKET)).distinct()
+    return stored.join(F.broadcast(touched), BUCKET, "left_semi").join(keys.select(*key), list(key), "left_semi")
+
+
 def upsert(
     updates: DataFrame,
     path: str,
@@ -52,7 +68,7 @@ def upsert(
     spark = updates.sparkSession
     ensure_checkpoint_dir(spark)
     cols = [c for c in updates.columns if c != BUCKET]
-    new = updates.select(*cols).withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)))
+    new = updates.select(*cols).withColumn(BUCKET, bucket_of(key, buckets))
     existing = read_or_none(spark, path)
     if existing is None:
         combined = new.withColumn("_new", F.lit(1))

@@ -16,7 +16,7 @@ from ledgerline.functions.text import utc_date
 from ledgerline.operators import billing
 from ledgerline.operators.receivables import numbers_in_statements, overdue_not_marked_paid
 from ledgerline.operators.revenue import _gap_filled
-from ledgerline.sources.merge import read_merged, read_or_none, replace_all, upsert
+from ledgerline.sources.merge import read_merged, read_or_none, replace_all, rows_for_keys, upsert
 from ledgerline.streaming.common import run_to_end
 
 UNPAID_COLUMNS = ["issued_on", "client_key", "amount", "invoice_no"]
@@ -94,50 +94,63 @@ def time_fees(time_logs: DataFrame, tables: str, checkpoint: str) -> DataFrame:
 def daily_fees(time_logs: DataFrame, tables: str, checkpoint: str) -> DataFrame:
     """Fees per client and UTC day of logging, from the latest version of each entry.
 
-    Each micro-batch upserts the entries, then recomputes only the
-    (client, day) groups that an arriving version enters or leaves; a group
-    left empty is kept with zero entries and hidden when read.
+    Each entry is stored with its current version and the version it
+    replaced, plus the batch that replaced it. A micro-batch picks the
+    versions that win over what is stored, writes their effect on the
+    (client, day) groups as deltas under its batch id (+1 entry and its fee
+    for the new version, -1 and the old fee for the replaced one), and then
+    upserts the entries. Work per batch follows the batch and the hash buckets
+    it touches. A replayed batch finds its own earlier changes by batch id,
+    compares against the versions they replaced and writes the same deltas
+    again, so nothing is counted twice. The daily table is the sum of the deltas.
     """
-    entries_path, daily_path = tables + "/time_entries", tables + "/daily_fees"
+    entries_path, deltas_path = tables + "/time_entries", tables + "/daily_deltas"
     spark = time_logs.sparkSession
-
-    def groups(df: DataFrame) -> DataFrame:
-        return df.select("client_key", utc_date(F.col("logged_at")).alias("day"))
-
-    def entries_of(ids: DataFrame) -> DataFrame | None:
-        stored = read_merged(spark, entries_path)
-        return None if stored is None else stored.join(ids, "entry_id", "left_semi")
+    version = ["client_key", "day", "fee", "received_at"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = billing.latest_versions(batch).checkpoint()
-        ids = new.select("entry_id").distinct()
-        before = entries_of(ids)
-        touched = groups(new)
-        if before is not None:
-            touched = touched.unionByName(groups(before))
-        touched = touched.distinct().checkpoint()
-        upsert(new, entries_path, ["entry_id"], order=[F.col("received_at")])
-        stored = read_merged(spark, entries_path)
-        priced = timing.price(stored).withColumn("day", utc_date(F.col("logged_at")))
-        priced = priced.join(
-            touched.withColumnRenamed("client_key", "_k").withColumnRenamed("day", "_d"),
-            F.col("client_key").eqNullSafe(F.col("_k")) & (F.col("day") == F.col("_d")),
-            "left_semi",
+        new = timing.price(billing.latest_versions(batch)).select(
+            "entry_id", "client_key", utc_date(F.col("logged_at")).alias("day"),
+            F.coalesce("fee", F.lit(0)).cast("bigint").alias("fee"), "received_at",
         )
-        agg = priced.groupBy("client_key", "day").agg(
-            F.count(F.lit(1)).alias("entries"), F.coalesce(F.sum("fee"), F.lit(0)).cast("bigint").alias("fee")
+        stored = rows_for_keys(spark, entries_path, new.select("entry_id"), ["entry_id"])
+        if stored is None:
+            before = new.select("entry_id").where(F.lit(False)).withColumn(
+                "before", F.struct(*[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in version])
+            )
+        else:
+            replayed = F.col("changed_by") == F.lit(batch_id)
+            before = stored.select(
+                "entry_id",
+                F.when(replayed, F.col("prev")).otherwise(F.struct(*[F.col(c) for c in version])).alias("before"),
+            )
+        cand = new.join(before, "entry_id", "left")
+        wins = cand.where(F.col("before.received_at").isNull() | (F.col("received_at") > F.col("before.received_at")))
+        wins = wins.checkpoint()
+        plus = wins.select("client_key", "day", F.lit(1).alias("entries"), "fee")
+        minus = wins.where(F.col("before.received_at").isNotNull()).select(
+            F.col("before.client_key").alias("client_key"), F.col("before.day").alias("day"),
+            F.lit(-1).alias("entries"), (-F.col("before.fee")).alias("fee"),
         )
-        zero = touched.select("client_key", "day", F.lit(0).cast("bigint").alias("entries"),
-                              F.lit(0).cast("bigint").alias("fee"))
-        merged = zero.unionByName(agg).groupBy("client_key", "day").agg(
-            F.max("entries").alias("entries"), F.max("fee").alias("fee")
+        deltas = plus.unionByName(minus).groupBy("client_key", "day").agg(
+            F.sum("entries").alias("entries"), F.sum("fee").alias("fee")
+        ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(deltas_path))
+        rows = wins.select(
+            "entry_id", *version,
+            F.when(F.col("before.received_at").isNotNull(), F.col("before")).alias("prev"),
+            F.lit(batch_id).cast("bigint").alias("changed_by"),
         )
-        upsert(merged, daily_path, ["client_key", "day"])
+        upsert(rows, entries_path, ["entry_id"])
 
     run_to_end(time_logs.writeStream.foreachBatch(write), checkpoint)
-    daily = read_merged(spark, daily_path)
-    if daily is None:
+    deltas = read_or_none(spark, deltas_path)
+    if deltas is None:
         return spark.createDataFrame([], "client_key string, day date, entries bigint, fee bigint")
+    daily = deltas.groupBy("client_key", "day").agg(
+        F.sum("entries").cast("bigint").alias("entries"), F.sum("fee").cast("bigint").alias("fee")
+    )
     return daily.where(F.col("entries") > 0).select("client_key", "day", "entries", "fee")
 
 

@@ -114,3 +114,38 @@ def test_statement_line_stream_counts_each_file_once(spark, data_root):
     got = _run_in_two_stops(spark, lines, "received_at", schemas.BANK_LINES, jobs.statement_lines)
     want = lines.select("file_name", "line_no", "line", F.col("received_at").alias("arrived_at"))
     assert not diff(spark_rows(got), spark_rows(want))
+
+
+def _replay_last_batch(spark, df, column, schema, run, parts=3):
+    """Run to the end, drop the commit of the last micro-batch (as a crash before the commit would), run again."""
+    import glob
+    import os
+
+    scratch = tempfile.mkdtemp(prefix="stream-replay-")
+    _land(df.withColumn("_order", F.col(column).cast("double")), f"{scratch}/staging", parts, "_order")
+    for i in range(parts):
+        spark.read.parquet(_files(f"{scratch}/staging", parts)[i]).drop("_order").write.parquet(f"{scratch}/landing/f{i}")
+    tables, checkpoint = f"{scratch}/tables", f"{scratch}/checkpoint"
+    first = spark_rows(run(read_stream(spark, f"{scratch}/landing/*", schema, 1), tables, checkpoint))
+    commits = sorted(glob.glob(f"{checkpoint}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    last = commits[-1]
+    os.remove(last)
+    crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    second = spark_rows(run(read_stream(spark, f"{scratch}/landing/*", schema, 1), tables, checkpoint))
+    return first, second
+
+
+def test_replayed_batch_counts_once(spark, data_root):
+    logs = Tables(spark, f"{data_root}/odd").time_logs
+    for job in (jobs.daily_fees, jobs.time_fees):
+        first, second = _replay_last_batch(spark, logs, "received_at", schemas.TIME_LOGS, job)
+        assert not diff(first, second), job.__name__
+    t = Tables(spark, f"{data_root}/odd")
+
+    def unpaid(stream, tables, checkpoint):
+        return jobs.unpaid_invoices(stream, t.invoices, t.paid_marks, "2026-03-31", tables, checkpoint)
+
+    first, second = _replay_last_batch(spark, t.bank_lines, "received_at", schemas.BANK_LINES, unpaid)
+    assert not diff(first, second)
