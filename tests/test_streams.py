@@ -149,3 +149,23 @@ def test_replayed_batch_counts_once(spark, data_root):
 
     first, second = _replay_last_batch(spark, t.bank_lines, "received_at", schemas.BANK_LINES, unpaid)
     assert not diff(first, second)
+
+
+def test_late_statement_files(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-late-")
+    # made-up statement lines: a file on time, one re-sent months later, one without a month in its name
+    rows = [
+        ("statement-2025-01-00.csv", 1, "2025-01-10;100.00;CZK;2025000000001", dt.datetime(2025, 2, 3, 8)),
+        ("statement-2025-01-00 (1).csv", 1, "2025-01-10;100.00;CZK;2025000000001", dt.datetime(2025, 6, 1, 8)),
+        ("export.txt", 1, "15/02/2025  VS:2025000000002", dt.datetime(2025, 3, 2)),
+        ("export.txt", 2, "", dt.datetime(2025, 3, 2)),
+    ]
+    spark.createDataFrame(rows, schemas.BANK_LINES).write.parquet(f"{scratch}/landing/f0")
+    stream = read_stream(spark, f"{scratch}/landing/*", schemas.BANK_LINES)
+    got = {r.file_name: (r.covered_month, r.lines, r.days_after_month, r.is_late)
+           for r in jobs.late_statement_files(stream, f"{scratch}/tables", f"{scratch}/checkpoint").collect()}
+    assert got == {
+        "statement-2025-01-00.csv": (dt.date(2025, 1, 1), 1, 3, False),
+        "statement-2025-01-00 (1).csv": (dt.date(2025, 1, 1), 1, 121, True),
+        "export.txt": (dt.date(2025, 2, 1), 2, 2, False),
+    }
