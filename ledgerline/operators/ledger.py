@@ -247,7 +247,7 @@ def late_cooperation_starts(starts: DataFrame, invoices: DataFrame) -> DataFrame
     aggregate), so the join with the per-client start sees one row per day
     instead of one per invoice.
     """
-    s = earliest_starts(starts)
+    s = bounded_broadcast(earliest_starts(starts))
     per_day = (
         invoices.where(F.col("client_key").isNotNull() & F.col("issued_on").isNotNull())
         .groupBy("client_key", "issued_on")

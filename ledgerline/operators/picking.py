@@ -15,13 +15,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest key set that is broadcast: a million keys make a hash table of tens
-# of megabytes on each executor. Larger sets are joined with a shuffle.
+# Largest keyed set that is broadcast: a million short rows (a key and a few
+# narrow columns) make a hash table of tens of megabytes on each executor.
+# Larger sets are joined with a shuffle.
 BROADCAST_KEY_LIMIT = 1_000_000
 
 
 def bounded_broadcast(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Mark a key set for broadcast when it has at most ``limit`` rows, else leave it to a shuffle join.
+    """Mark a small keyed set (keys, or one narrow row per key) for broadcast when it has at most
+    ``limit`` rows, else leave it to a shuffle join.
 
     The planner cannot estimate the size of an aggregate, so without this it
     plans a sort-merge join and shuffles the large side before adaptive
