@@ -47,7 +47,12 @@ def strict_date(c: Column, what: str) -> Column:
 def _read_csv(spark: SparkSession, path: str, headers: dict[str, str]) -> DataFrame:
     raw = (
         spark.read.option("header", True).option("quote", '"').option("escape", '"')
-        .option("encoding", "UTF-8").option("inferSchema", False).csv(path)
+        .option("encoding", "UTF-8").option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        # a blank cell is null, a quoted "" is an empty text: the null marker is
+        # a character that never occurs in the files instead of the empty string
+        .option("nullValue", "\u0000")
+        .csv(path)
     )
     missing = [h for h in headers if h not in raw.columns]
     if missing:

@@ -139,3 +139,26 @@ def test_export_replaces_only_batch_numbers(spark):
     assert set(after) == {1, 2, 3}
     assert after[1][0] == before[1] and after[3][0] == before[3]
     assert after[2][1] == D("2025-03-01") and "02. 03. 2025" in after[2][0]
+
+
+def _write_csv(df, headers, path):
+    renamed = df.select(*[df[name].cast("string").alias(h) for h, name in headers.items()])
+    (renamed.coalesce(1).write.option("header", True).option("quote", '"').option("escape", '"')
+     .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).mode("overwrite").csv(path))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_csv_round_trip_of_the_tables(spark, data_root, folder):
+    from compare import diff, spark_rows
+    from ledgerline.sources.tables import Tables
+
+    t = Tables(spark, f"{data_root}/{folder}")
+    out = tempfile.mkdtemp(prefix="ledger-csv-")
+    _write_csv(t.invoices, files.INVOICE_HEADERS, f"{out}/{files.INVOICES_FILE}")
+    _write_csv(t.billing_clients, files.CLIENT_HEADERS, f"{out}/{files.CLIENTS_FILE}")
+    _write_csv(t.coop_starts, files.START_HEADERS, f"{out}/{files.STARTS_FILE}")
+    inv, clients, starts = files.read_ledger_folder(spark, out)
+    for got, want in ((inv, t.invoices), (clients, t.billing_clients), (starts, t.coop_starts)):
+        problem = diff(spark_rows(got), spark_rows(want))
+        assert not problem, problem
