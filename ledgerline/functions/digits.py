@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerline.functions.text import strip
-
 # One or more ASCII digits and nothing else.
 ASCII_DIGITS = r"\A[0-9]+\z"
 # A maximal run of ASCII digits inside a text.
@@ -17,26 +15,6 @@ def is_ascii_digits(c: Column) -> Column:
     return F.coalesce(c.rlike(ASCII_DIGITS), F.lit(False))
 
 
-def listed_number(ref: Column) -> Column:
-    """The invoice number a paid-list element stands for, or null if it is none.
-
-    The element is stripped of white space and must then be plain ASCII digits
-    whose value fits a BIGINT.
-    """
-    s = strip(ref)
-    return F.when(is_ascii_digits(s), F.expr("try_cast(listed_digits AS BIGINT)")).otherwise(
-        F.lit(None).cast("bigint")
-    )
-
-
-def with_listed_number(df, source: str = "invoice_ref", target: str = "invoice_no"):
-    tmp = df.withColumn("listed_digits", strip(F.col(source)))
-    value = F.when(
-        is_ascii_digits(F.col("listed_digits")), F.expr("try_cast(listed_digits AS BIGINT)")
-    ).otherwise(F.lit(None).cast("bigint"))
-    return tmp.withColumn(target, value).drop("listed_digits")
-
-
 def digit_runs(line: Column) -> Column:
     """All maximal runs of ASCII digits of a line, in order."""
     return F.regexp_extract_all(line, F.lit(DIGIT_RUN), 0)

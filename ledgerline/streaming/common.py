@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -49,5 +47,3 @@ def job_paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     root = job_folder(spark, job, source)
     return root + "/tables", root + "/checkpoint"
 
-
-BatchFunction = Callable[[DataFrame, int], None]
