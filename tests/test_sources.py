@@ -162,3 +162,16 @@ def test_csv_round_trip_of_the_tables(spark, data_root, folder):
     for got, want in ((inv, t.invoices), (clients, t.billing_clients), (starts, t.coop_starts)):
         problem = diff(spark_rows(got), spark_rows(want))
         assert not problem, problem
+
+
+def test_export_job_rerun_gives_the_same_table(spark, data_root):
+    from compare import diff, spark_rows
+    from ledgerline.plans import document_jobs
+
+    data_dir = f"{data_root}/sf0.001"
+    table = tempfile.mkdtemp(prefix="export-job-") + "/documents"
+    first = spark_rows(document_jobs.run_invoice_export(spark, data_dir, table_path=table))
+    stored = spark_rows(spark.read.parquet(table).select("invoice_no", "issue_month", "file_name", "text"))
+    second = spark_rows(document_jobs.run_invoice_export(spark, data_dir, table_path=table))
+    assert first and not diff(first, second)
+    assert not diff(stored, spark_rows(spark.read.parquet(table).select("invoice_no", "issue_month", "file_name", "text")))
