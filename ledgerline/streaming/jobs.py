@@ -105,9 +105,14 @@ def daily_fees(time_logs: DataFrame, tables: str, checkpoint: str) -> DataFrame:
     again, so nothing is counted twice. The daily table is the sum of the deltas.
     """
     entries_path, deltas_path = tables + "/time_entries", tables + "/daily_deltas"
+    snapshots_path = tables + "/daily_snapshots"
     spark = time_logs.sparkSession
     version = ["client_key", "day", "fee", "received_at"]
 
+    def current(upto_batch: int | None = None) -> DataFrame | None:
+        """Daily sums: the latest snapshot plus the deltas written after it."""
+        return _daily_from(spark, snapshots_path, deltas_path, upto_batch)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         new = timing.price(billing.latest_versions(batch)).select(
             "entry_id", "client_key", utc_date(F.col("logged_at")).alias("day"),
@@ -143,15 +148,44 @@ def daily_fees(time_logs: DataFrame, tables: str, checkpoint: str) -> DataFrame:
             F.lit(batch_id).cast("bigint").alias("changed_by"),
         )
         upsert(rows, entries_path, ["entry_id"])
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            # fold the log into a snapshot up to this batch; later reads skip older deltas
+            folded = current(batch_id).withColumn("upto", F.lit(batch_id).cast("bigint"))
+            (folded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("upto").parquet(snapshots_path))
 
     run_to_end(time_logs.writeStream.foreachBatch(write), checkpoint)
+    return current().where(F.col("entries") > 0).select("client_key", "day", "entries", "fee")
+
+
+# Micro-batches between two snapshots of the daily fee deltas.
+COMPACT_EVERY = 10
+
+
+def _daily_from(spark, snapshots_path: str, deltas_path: str, upto_batch: int | None) -> DataFrame:
+    """Daily sums from the newest snapshot at or before ``upto_batch`` and the deltas after it."""
+    empty = spark.createDataFrame([], "client_key string, day date, entries bigint, fee bigint")
     deltas = read_or_none(spark, deltas_path)
     if deltas is None:
-        return spark.createDataFrame([], "client_key string, day date, entries bigint, fee bigint")
-    daily = deltas.groupBy("client_key", "day").agg(
+        return empty
+    if upto_batch is not None:
+        deltas = deltas.where(F.col("batch_id") <= upto_batch)
+    parts = [deltas.select("client_key", "day", "entries", "fee", "batch_id")]
+    snapshots = read_or_none(spark, snapshots_path)
+    if snapshots is not None:
+        if upto_batch is not None:
+            snapshots = snapshots.where(F.col("upto") < upto_batch)
+        last = snapshots.select(F.max("upto")).scalar()
+        base = snapshots.where(F.col("upto") == last)
+        parts = [
+            base.select("client_key", "day", "entries", "fee", F.col("upto").alias("batch_id")),
+            deltas.where(F.col("batch_id") > F.coalesce(last, F.lit(-1))).select(
+                "client_key", "day", "entries", "fee", "batch_id"),
+        ]
+    combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return combined.groupBy("client_key", "day").agg(
         F.sum("entries").cast("bigint").alias("entries"), F.sum("fee").cast("bigint").alias("fee")
     )
-    return daily.where(F.col("entries") > 0).select("client_key", "day", "entries", "fee")
 
 
 def unpaid_invoices(

@@ -169,3 +169,15 @@ def test_late_statement_files(spark):
         "statement-2025-01-00 (1).csv": (dt.date(2025, 1, 1), 1, 121, True),
         "export.txt": (dt.date(2025, 2, 1), 2, 2, False),
     }
+
+
+def test_daily_fee_snapshots_fold_the_delta_log(spark, data_root, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    logs = Tables(spark, f"{data_root}/odd").time_logs
+    got = _run_in_two_stops(spark, logs, "received_at", schemas.TIME_LOGS, jobs.daily_fees, parts=6)
+    from ledgerline.functions.text import utc_date
+    want = billing._priced_latest(logs).groupBy("client_key", utc_date(F.col("logged_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("entries"), F.coalesce(F.sum("fee"), F.lit(0)).cast("bigint").alias("fee"))
+    assert not diff(spark_rows(got), spark_rows(want))
+    first, second = _replay_last_batch(spark, logs, "received_at", schemas.TIME_LOGS, jobs.daily_fees, parts=4)
+    assert not diff(first, second)
