@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.digits import digit_runs, is_ascii_digits
 from ledgerline.functions.text import strip
 from ledgerline.operators.parallel import spread
+from ledgerline.operators.picking import bounded_broadcast
 
 # Age bands of overdue money, in days since the due date.
 AGE_BANDS = [("1-30", 1, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("91-365", 91, 365), ("over_365", 366, None)]
@@ -285,15 +286,26 @@ def statement_matched_invoices(invoices: DataFrame, lines: DataFrame) -> DataFra
 
 
 def decoy_only_matches(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """Ledger numbers found only inside longer digit runs, with the first such line."""
+    """Ledger numbers found only inside longer digit runs, with the first such line.
+
+    Whether a number is ever a whole run is a boolean hash aggregate over all
+    hits; the first line (a sort-based ``min`` over a struct) is then picked
+    only for the few numbers that never are.
+    """
     hits = substring_numbers(lines, number_lengths(invoices))
-    per_number = hits.groupBy("value").agg(
-        F.max("whole").alias("whole"), F.min(F.struct("file_name", "line_no")).alias("first")
+    known = invoices.where(F.col("invoice_no").isNotNull()).select(F.col("invoice_no").alias("value")).distinct()
+    decoys = (
+        hits.groupBy("value").agg(F.max("whole").alias("whole"))
+        .where(~F.col("whole"))
+        .join(known, "value", "left_semi")
+        .select("value")
     )
-    known = invoices.where(F.col("invoice_no").isNotNull()).select("invoice_no").distinct()
-    return (
-        per_number.where(~F.col("whole"))
-        .select(F.col("value").alias("invoice_no"), F.col("first.file_name").alias("example_file"),
-                F.col("first.line_no").alias("example_line_no"))
-        .join(known, "invoice_no", "left_semi")
+    first = (
+        hits.join(bounded_broadcast(decoys), "value", "left_semi")
+        .groupBy("value")
+        .agg(F.min(F.struct("file_name", "line_no")).alias("first"))
+    )
+    return first.select(
+        F.col("value").alias("invoice_no"), F.col("first.file_name").alias("example_file"),
+        F.col("first.line_no").alias("example_line_no"),
     )
