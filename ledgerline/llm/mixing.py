@@ -51,16 +51,18 @@ def marker_table(docs: DataFrame, domain: str, per_domain: int = 12,
     return markers, table
 
 
-def posteriors(text: Column, markers: list[str], table: dict[str, tuple[float, list[float]]]) -> Column:
-    """One probability per domain of ``table``, in its order; a text without any word gets one that the words' absence gives."""
-    padded = F.concat(F.lit(" "), F.translate(F.lower(F.coalesce(text, F.lit(""))), "\t\n\x0b\f\r", "     "), F.lit(" "))
-    present = F.transform(F.array([F.lit(f" {w} ") for w in markers]).cast("array<string>"), lambda w: F.contains(padded, w))
+def with_posteriors(docs: DataFrame, markers: list[str], table: dict[str, tuple[float, list[float]]]) -> DataFrame:
+    """Add ``domains``, one probability per domain of ``table`` in its order; a text without words gets one too."""
+    own = F.split(F.lower(F.coalesce("text", F.lit(""))), SPACE)
+    seen = docs.withColumn("_seen", F.array_intersect(own, F.array([F.lit(w) for w in markers]).cast("array<string>")))
+    scores = F.array([sum((F.when(F.array_contains("_seen", w), x).otherwise(0.0) for w, x in zip(markers, odds)), F.lit(prior))
+                      for prior, odds in table.values()])
     # Scores are relative to the best one before they are exponentiated.
-    scores = F.array([F.aggregate(
-        F.zip_with(present, F.array([F.lit(x) for x in odds]).cast("array<double>"), lambda p, x: F.when(p, x).otherwise(0.0)),
-        F.lit(prior), lambda a, b: a + b) for prior, odds in table.values()])
-    likely = F.transform(F.array(scores), lambda s: F.transform(s, lambda x: F.exp(x - F.array_max(s))))
-    return F.transform(likely, lambda e: F.transform(e, lambda x: x / F.aggregate(e, F.lit(0.0), lambda a, b: a + b)))[0]
+    likely = seen.withColumn("_score", scores).withColumn("_best", F.array_max("_score")).withColumn(
+        "_likely", F.transform("_score", lambda x: F.exp(x - F.col("_best"))))
+    whole = likely.withColumn("_sum", F.aggregate("_likely", F.lit(0.0), lambda a, b: a + b))
+    return whole.withColumn("domains", F.transform("_likely", lambda x: x / F.col("_sum"))).drop(
+        "_seen", "_score", "_best", "_likely", "_sum")
 
 
 def rate(domains: Column, steps: list[list[float]], low: float, high: float) -> Column:
@@ -113,8 +115,8 @@ def mix_documents(docs: DataFrame, domain: str = "lang", weights: dict[str, floa
     names = list(table)
     text = F.coalesce("text", F.lit(""))
     tokens = F.size(F.filter(F.split(text, SPACE), lambda w: w != "")).cast("long")
-    probability = posteriors(F.col("text"), markers, table)
-    weighted = stored(docs.select(tokens.alias("tokens"), probability.alias("domains")))
+    judged = with_posteriors(docs.withColumn("tokens", tokens), markers, table)
+    weighted = stored(judged.select("tokens", "domains"))
     held = [x or 0.0 for x in weighted.agg(*[F.sum(F.col("tokens") * F.col("domains")[d]) for d in range(len(names))]).first()]
     wanted = [weights.get(n, 0.0) if weights else h ** flatten if h else 0.0 for n, h in zip(names, held)]
     shares = [w / (sum(wanted) or 1.0) for w in wanted]
@@ -122,8 +124,7 @@ def mix_documents(docs: DataFrame, domain: str = "lang", weights: dict[str, floa
     steps = fit_steps(weighted, [s * total for s in shares], low, high)
     chance = F.pmod(F.xxhash64(*[c for c in docs.columns if c not in ("tokens", "domains", "rate", "copies")]), F.lit(1 << 20)) / (1 << 20)
     keys = F.array([F.lit(n) for n in names])
-    return (docs.withColumns({"tokens": tokens, "domains": probability})
-            .withColumn("rate", rate(F.col("domains"), steps, low, high))
+    return (judged.withColumn("rate", rate(F.col("domains"), steps, low, high))
             .withColumns({"copies": (F.floor("rate") + F.when(chance < F.col("rate") - F.floor("rate"), 1).otherwise(0)).cast("int"),
                           "domains": F.map_from_arrays(keys, "domains")}))
 
