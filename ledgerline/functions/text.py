@@ -34,10 +34,10 @@ _MARKER = rf"{WHITE_SPACE_CLASS}*///{WHITE_SPACE_CLASS}*"
 def _split_on_marker(c: Column) -> Column:
     """``a /// b`` becomes ``a⏎b``: split at every ``///``, strip each part.
 
-    Written as one replacement of each marker and the white space around it,
-    then a strip of both ends, which gives the same text without a lambda.
+    Written as a strip of both ends, then one replacement of each marker and the
+    white space around it, so a marker at either end leaves its line break.
     """
-    return strip(F.regexp_replace(c, _MARKER, "\n"))
+    return F.regexp_replace(strip(c), _MARKER, "\n")
 
 
 def name_text(name: Column) -> Column:
