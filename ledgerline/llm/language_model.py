@@ -8,7 +8,8 @@ training texts whose own counts are left out (deleted interpolation).
 Counts of all words and pairs grow with the corpus, so they are never gathered anywhere. Tasks ask
 for what their texts need: each sends its distinct words and pairs with its own counts, packed by
 hashed bucket. A bucket adds up the counts and answers every task. The packed answers meet the
-packed texts once more to be scored.
+packed texts once more to be scored. Texts are packed and written once, so all steps see the same
+chunks of them even if executors are lost in between.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ CLASSES = 20  # of contexts by how often they were seen, each twice as often as
 END = np.uint64(0xE0D)
 _LOW = np.uint64((1 << 48) - 1)
 FOLDS, HELD_OUT, WEIGHTS = 7, 2, 3
+PACKED = "chunk long, bucket int, kept binary, left binary, ids array<long>, fold array<int>, lengths array<long>"
 ANSWER = "chunk long, bucket int, kept binary, left binary, n long, v long, kept_n long, kept_v long"
 
 
@@ -45,7 +47,7 @@ class Chunk:
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
-    """Texts in the order of their partition, about ``CHUNK_BYTES`` at a time, so that a later pass finds the same chunks."""
+    """Texts in the order of their partition, about ``CHUNK_BYTES`` at a time."""
     key, held, size = TaskContext.get().partitionId() << 24, [], 0
 
     def joined() -> Chunk:
@@ -81,30 +83,52 @@ def by_bucket(values: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Bytes of unsigned numbers, all lowest bytes first, which compress well when high ones are alike."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T).tobytes()
+    """Bytes of unsigned numbers, as many for each as the largest needs; all lowest bytes come first, which compresses well."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(6, -1)
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
     out = np.zeros((planes.shape[1], 8), np.uint8)
-    out[:, :6] = planes.T
+    out[:, :data[0]] = planes.T
     return out.view("<u8")[:, 0]
 
 
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed tokens of each chunk, as a row that sorts before the answers."""
+    for chunk in chunks(batches):
+        distinct, place, count = np.unique(chunk.tokens, return_inverse=True, return_counts=True)
+        order = np.argsort(-count, kind="stable")  # frequent words get small numbers
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([chunk.key]), pa.array([-1], pa.int32()), pa.array([distinct[order].tobytes()]), pa.array([_pack(rank[place])]),
+             pa.ListArray.from_arrays([0, len(chunk.ids)], chunk.ids), pa.array([chunk.fold], pa.list_(pa.int32())), pa.array([chunk.lengths], pa.list_(pa.int64()))],
+            ["chunk", "bucket", "kept", "left", "ids", "fold", "lengths"])
+
+
+def _unpacked(row: dict) -> Chunk:
+    tokens = np.frombuffer(row["kept"], np.uint64)[_unpack(row["left"]).astype(np.int64)]
+    return Chunk(row["chunk"], pa.array(row["ids"], pa.int64()), np.array(row["fold"]), np.array(row["lengths"], np.int64), tokens)
+
+
 def _requests(n_buckets: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            fold = np.repeat(chunk.fold, chunk.lengths)
-            for kind, values in enumerate((chunk.tokens, pairs_of(chunk.tokens))):
-                keys, start, place = by_bucket(values, n_buckets)
-                kept = np.bincount(place[(fold != HELD_OUT) & (fold != WEIGHTS)], minlength=len(keys))
-                left = np.bincount(place[fold == WEIGHTS], minlength=len(keys))
-                cut = [slice(a, b) for a, b in zip(start, start[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([chunk.key] * n_buckets), pa.array(np.arange(n_buckets, dtype=np.int32) * 2 + kind),
-                     *(pa.array([_pack(x[c]) for c in cut]) for x in (keys & _LOW, kept, left))],
-                    ["chunk", "bucket", "keys", "kept", "left"])
+        for batch in batches:
+            for row in range(batch.num_rows):
+                chunk = _unpacked(batch.slice(row, 1).to_pylist()[0])
+                fold = np.repeat(chunk.fold, chunk.lengths)
+                for kind, values in enumerate((chunk.tokens, pairs_of(chunk.tokens))):
+                    keys, start, place = by_bucket(values, n_buckets)
+                    kept = np.bincount(place[(fold != HELD_OUT) & (fold != WEIGHTS)], minlength=len(keys))
+                    left = np.bincount(place[fold == WEIGHTS], minlength=len(keys))
+                    asked = np.flatnonzero(np.diff(start))  # only buckets that hold a key of this chunk
+                    cut = [slice(start[b], start[b + 1]) for b in asked]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([chunk.key] * len(asked)), pa.array((asked * 2 + kind).astype(np.int32)),
+                         *(pa.array([_pack(x[c]) for c in cut]) for x in (keys & _LOW, kept, left))],
+                        ["chunk", "bucket", "keys", "kept", "left"])
     return ask
 
 
@@ -126,36 +150,21 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["chunk", "bucket", "kept", "left", "n", "v", "kept_n", "kept_v"])
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Packed tokens of each chunk, as a row that sorts before the answers."""
-    for chunk in chunks(batches):
-        distinct, place, count = np.unique(chunk.tokens, return_inverse=True, return_counts=True)
-        order = np.argsort(-count, kind="stable")  # frequent words get small numbers
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([chunk.key]), pa.array([-1], pa.int32()), pa.array([distinct[order].tobytes()]), pa.array([_pack(rank[place])]),
-             pa.ListArray.from_arrays([0, len(chunk.ids)], chunk.ids), pa.array([chunk.fold], pa.list_(pa.int32())), pa.array([chunk.lengths], pa.list_(pa.int64()))],
-            ["chunk", "bucket", "kept", "left", "ids", "fold", "lengths"])
-
-
 def _counted(part: pa.Table, n_buckets: int):
     """Of a chunk's rows: ids, folds, lengths, and for each token the counts (kept, left) of itself, its context and both together."""
-    head = part.slice(0, 1).to_pylist()[0]
-    tokens = np.frombuffer(head["kept"], np.uint64)[_unpack(head["left"]).astype(np.int64)]
+    chunk = _unpacked(part.slice(0, 1).to_pylist()[0])
     answers = part.slice(1)
     kind = answers.column("bucket").to_numpy() % 2
     found = []
-    for k, values in enumerate((tokens, pairs_of(tokens))):
+    for k, values in enumerate((chunk.tokens, pairs_of(chunk.tokens))):
         rows = np.flatnonzero(kind == k)
         place = by_bucket(values, n_buckets)[2]
         found.append([np.concatenate([_unpack(answers.column(c)[int(r)].as_py()) for r in rows])[place].astype(np.int64) for c in ("kept", "left")])
-    lengths = np.array(head["lengths"], np.int64)
-    first = np.cumsum(lengths) - lengths
+    first = np.cumsum(chunk.lengths) - chunk.lengths
     context = [np.concatenate([[0], c[:-1]]) for c in found[0]]
     for c in context:
         c[first] = 0  # nothing stands before a text
-    return head["ids"], np.array(head["fold"]), lengths, found[0], context, found[1]
+    return chunk.ids, chunk.fold, chunk.lengths, found[0], context, found[1]
 
 
 def _class(context: np.ndarray) -> np.ndarray:
@@ -177,7 +186,7 @@ def learn_weights(gains: np.ndarray, counts: np.ndarray, classes: np.ndarray, st
 
 
 def score_texts(docs: DataFrame, fold: Column) -> DataFrame:
-    """Counts and log10 probabilities for every row of ``docs`` (doc_id, text), a stored table.
+    """Counts and log10 probabilities for every row of ``docs`` (doc_id, text).
 
     ``fold`` is a number from 0 to 6: texts of fold 2 are held out of all counts, weights are learned on fold 3.
     A null text counts as empty and has its end as its only token. Repeated rows are scored alike.
@@ -185,14 +194,13 @@ def score_texts(docs: DataFrame, fold: Column) -> DataFrame:
     docs = docs.select("doc_id", "text", fold.cast("int").alias("fold"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = int(size // CHUNK_BYTES) + 1
-    asked = docs.mapInArrow(_requests(n_buckets), "chunk long, bucket int, keys binary, kept binary, left binary")
+    packed = stored(docs.mapInArrow(_texts, PACKED))
+    asked = packed.mapInArrow(_requests(n_buckets), "chunk long, bucket int, keys binary, kept binary, left binary")
     answers = stored(asked.repartition(2 * n_buckets, "bucket").sortWithinPartitions("bucket", "chunk").mapInArrow(_answers, ANSWER))
     n, v, kept_n, kept_v = (x or 0 for x in answers.agg(*[F.sum(c) for c in ("n", "v", "kept_n", "kept_v")]).first())
 
-    def met(texts: DataFrame) -> DataFrame:
-        packed = texts.mapInArrow(_texts, "chunk long, bucket int, kept binary, left binary, ids array<long>, fold array<int>, lengths array<long>")
-        both = packed.unionByName(answers.select("chunk", "bucket", "kept", "left"), allowMissingColumns=True)
-        return both.repartition(n_buckets, "chunk").sortWithinPartitions("chunk", "bucket")
+    both = packed.unionByName(answers.select("chunk", "bucket", "kept", "left"), allowMissingColumns=True)
+    met = both.repartition(n_buckets, "chunk").sortWithinPartitions("chunk", "bucket")
 
     def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in runs(batches, "chunk"):
@@ -203,7 +211,7 @@ def score_texts(docs: DataFrame, fold: Column) -> DataFrame:
             cells, count = np.unique(np.stack([_class(context[use]), step]), axis=1, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cells[0]), pa.array(cells[1]), pa.array(count)], ["class", "step", "n"])
 
-    seen = met(docs).mapInArrow(gains, "class long, step long, n long").groupBy("class", "step").agg(F.sum("n").alias("n")).toArrow()
+    seen = met.mapInArrow(gains, "class long, step long, n long").groupBy("class", "step").agg(F.sum("n").alias("n")).toArrow()
     step = seen.column("step").to_numpy()
     weight = learn_weights(np.where(step > -9999, np.exp(step / 32), 0), seen.column("n").to_numpy(), seen.column("class").to_numpy())
 
@@ -217,11 +225,11 @@ def score_texts(docs: DataFrame, fold: Column) -> DataFrame:
             first = np.cumsum(lengths) - lengths
             add = lambda x: pa.array(np.add.reduceat(x, first))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(folds == HELD_OUT), pa.array(lengths), add((word > 0).astype(np.int64)),
+                [ids, pa.array(folds == HELD_OUT), pa.array(lengths), add((word > 0).astype(np.int64)),
                  pa.array(np.full(len(lengths), n)), add(np.log10(base)), add(np.log10(mixed))],
                 ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return met(docs).mapInArrow(
+    return met.mapInArrow(
         scores, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
