@@ -83,15 +83,17 @@ def by_bucket(values: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Bytes of unsigned numbers, as many for each as the largest needs; all lowest bytes come first, which compresses well."""
+    """Unsigned numbers in as few bytes as the largest needs, all lowest bytes first; most are small, so they compress well."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T)
+    return np.array([width, len(values)], "<i8").tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
-    out = np.zeros((planes.shape[1], 8), np.uint8)
-    out[:, :data[0]] = planes.T
+    width, size = np.frombuffer(data, "<i8", 2).tolist()
+    out = np.zeros((size, 8), np.uint8)
+    if size:
+        out[:, :width] = np.frombuffer(pa.decompress(data[16:], width * size, "zstd"), np.uint8).reshape(width, size).T
     return out.view("<u8")[:, 0]
 
 
