@@ -8,6 +8,8 @@ is exact integer arithmetic: the fee is floored, hours are rounded half up.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,22 +33,25 @@ def duration_seconds(d: Column) -> Column:
     return F.when(duration_is_valid(d), total).otherwise(F.lit(None).cast("bigint"))
 
 
+def _div(x: Column, by: int) -> Column:
+    """The whole part of a quotient of BIGINTs."""
+    return F.call_function("div", x, F.lit(by).cast("bigint"))
+
+
 def fee(seconds: Column, rate: Column) -> Column:
     """floor(seconds * rate / 3600), exactly, also for negative rates."""
-    x = F.try_multiply(seconds, rate)
-    whole = x - F.pmod(x, F.lit(3600))
-    # ``whole`` is a multiple of 3600, so the quotient is exact below 2**53
-    return F.when(F.abs(whole) < F.lit(2**53), (whole / F.lit(3600)).cast("bigint")).otherwise(
-        (whole.cast("decimal(38,0)") / F.lit(3600)).cast("bigint")
-    )
+    # Full hours and the rest are multiplied apart, so only a fee beyond BIGINT overflows, and becomes null.
+    rest, rate_rest = seconds % F.lit(3600), F.pmod(rate, F.lit(3600))
+    rate_whole = _div(F.try_subtract(rate, rate_rest), 3600)
+    return F.try_add(F.try_multiply(_div(seconds, 3600), rate), rest * rate_whole + _div(rest * rate_rest, 3600))
 
 
 def hours(seconds: Column) -> Column:
-    """seconds / 3600 rounded to three places, halves up, as DECIMAL(18,3)."""
-    scaled = seconds * F.lit(1000) + F.lit(1800)
-    milli = ((scaled - F.pmod(scaled, F.lit(3600))) / F.lit(3600)).cast("bigint")
-    # thousandths below 2**53 divide by 1000 into a double that rounds back exactly to 3 places
-    return (milli / F.lit(1000.0)).cast("decimal(18,3)")
+    """seconds / 3600 rounded to three places, halves up, as DECIMAL(18,3); null when it does not fit."""
+    milli = _div(seconds, 3600) * F.lit(1000) + _div(seconds % F.lit(3600) * F.lit(1000) + F.lit(1800), 3600)
+    # thousandths below 2**50 divide by 1000 into a double that rounds back exactly to 3 places
+    exact = milli.cast("decimal(19,0)") * F.lit(Decimal("0.001"))
+    return F.when(milli < F.lit(2**50), (milli / F.lit(1000.0)).cast("decimal(18,3)")).otherwise(exact.try_cast("decimal(18,3)"))
 
 
 def hours_text(h: Column) -> Column:

@@ -7,12 +7,11 @@ inside a longer run, such as an account number, is not taken as a payment.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.statements import booking_date
 from ledgerline.operators.ledger import first_row_per_number
-from ledgerline.operators.parallel import spread
 from ledgerline.operators.receivables import run_numbers
 from ledgerline.operators.revenue import MONEY_SUM, monthly_series
 
@@ -28,11 +27,9 @@ def _as_date(as_of) -> Column:
 def first_payments(lines: DataFrame) -> DataFrame:
     """``invoice_no, paid_on``: the earliest booking date of a line naming each number.
 
-    Lines without a date are dropped after the aggregation (``min`` skips
-    nulls) rather than before it, so the date pattern is evaluated after the
-    rows are spread over the cores and not pushed into the scan.
+    Lines without a date do not count.
     """
-    dated = spread(lines.select("line")).select("line", booking_date(F.col("line")).alias("booked_on"))
+    dated = lines.select("line", booking_date(F.col("line")).alias("booked_on"))
     tokens = run_numbers(dated, keep=("booked_on",))
     return (
         tokens.groupBy(F.col("value").alias("invoice_no"))
@@ -89,11 +86,32 @@ def fit_delay_model(delays: DataFrame) -> DataFrame:
     )
 
 
-def predict_delays(model: DataFrame, open_invoices: DataFrame, overall: Column) -> DataFrame:
-    """Expected payment date of open invoices; clients without history get the overall mean."""
-    joined = open_invoices.join(model, "client_key", "left")
-    expected = F.coalesce(F.col("expected_delay"), overall)
-    days = F.round(expected).cast("int")
+def later_payments(delays: DataFrame, model: DataFrame) -> DataFrame:
+    """``days_over, mean_over``: how late, against their client's expected delay, payments were that came more than
+    ``days_over`` days after it. One row for every day from the earliest payment to the one before the latest.
+    """
+    over = F.col("delay_days") - F.round("expected_delay").cast("int")
+    per_day = delays.join(model, "client_key").groupBy(over.alias("over")).agg(F.count(F.lit(1)).alias("n"))
+    # one row for each number of days, however many payments there are
+    longer = Window.orderBy(F.col("over").desc())
+    sums = per_day.select(
+        "over", F.lead("over").over(longer).alias("shorter"),
+        (F.sum(F.col("n") * F.col("over")).over(longer) / F.sum("n").over(longer)).alias("mean_over"),
+    ).where(F.col("shorter").isNotNull())
+    return sums.select(F.explode(F.sequence("shorter", F.col("over") - 1)).alias("days_over"), "mean_over")
+
+
+def predict_delays(model: DataFrame, open_invoices: DataFrame, overall: Column, later: DataFrame, as_of: Column) -> DataFrame:
+    """Expected payment date of open invoices; clients without history get the overall mean.
+
+    An invoice open for longer than expected is paid like others that were still open then (``later``), and
+    one open for longer than any before on the next day: no prediction lies on or before ``as_of``.
+    """
+    expected = F.round(F.coalesce(F.col("expected_delay"), overall, F.lit(0.0))).cast("int")
+    joined = open_invoices.join(model, "client_key", "left").withColumn("_expected", expected).withColumn(
+        "days_over", F.datediff(as_of, "due_on") - F.col("_expected")).join(later, "days_over", "left")
+    still_open = F.coalesce(F.ceil("mean_over").cast("int"), F.col("days_over") + 1)
+    days = F.col("_expected") + F.when(F.col("days_over") < 0, 0).otherwise(still_open)
     return joined.select(
         "invoice_no", "client_key", "due_on",
         days.alias("predicted_delay_days"),
@@ -115,11 +133,13 @@ def payment_delay_model(invoices: DataFrame, lines: DataFrame, as_of) -> DataFra
     overall = delays.select(F.avg("delay_days")).scalar()
     terms = _invoice_terms(invoices).where(F.col("due_on").isNotNull())
     open_invoices = terms.join(delays.select("invoice_no"), "invoice_no", "left_anti")
-    return predict_delays(model, open_invoices, overall)
+    return predict_delays(model, open_invoices, overall, later_payments(delays, model), d)
+
 
+def revenue_forecast(invoices: DataFrame, as_of, horizon: int = 6) -> DataFrame:
+    """Forecast ``horizon`` months of revenue, from the first month that is not complete on ``as_of``.
 
-def revenue_forecast(invoices: DataFrame, horizon: int = 6) -> DataFrame:
-    """Forecast the next ``horizon`` months of revenue from the gap-filled monthly series.
+    Only complete months are learned from; those without invoices count as zero.
 
     Seasonal naive with drift: a month is forecast as the same month a year
     earlier plus the change between the mean of the last twelve months and
@@ -127,16 +147,17 @@ def revenue_forecast(invoices: DataFrame, horizon: int = 6) -> DataFrame:
     A series that is a trend plus a yearly pattern is forecast exactly. With
     fewer than 24 months the forecast is the mean month.
     """
-    s = monthly_series(invoices).select(F.col("period_start").alias("m"), "revenue")
-    last = s.select(F.max("m")).scalar()
+    open_month = F.trunc(F.date_add(_as_date(as_of), 1), "month")
+    complete = invoices.where(F.col("issued_on") < open_month)
+    s = monthly_series(complete).select(F.col("period_start").alias("m"), "revenue")
+    last = F.add_months(open_month, -1)
     age = F.months_between(last, F.col("m")).cast("int")
     stats = s.agg(
         F.sum(F.when(age < 12, F.col("revenue"))).alias("last12"),
         F.sum(F.when((age >= 12) & (age < 24), F.col("revenue"))).alias("prior12"),
-        F.count(F.lit(1)).alias("months"),
-        F.avg("revenue").alias("mean_month"),
-        F.max("m").alias("last_m"),
-    ).where(F.col("last_m").isNotNull())
+        (F.max(age) + 1).alias("months"),
+        (F.sum("revenue") / (F.max(age) + 1)).alias("mean_month"),
+    ).where(F.col("months").isNotNull()).withColumn("last_m", last)
     steps = stats.select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")
     ).select(
@@ -145,8 +166,8 @@ def revenue_forecast(invoices: DataFrame, horizon: int = 6) -> DataFrame:
         F.ceil(F.col("h") / 12).cast("int").alias("years"),
     ).withColumn("base_m", F.add_months("target", -12 * F.col("years")))
     joined = steps.join(s.withColumnRenamed("m", "base_m"), "base_m", "left")
-    drift = (F.col("last12") - F.col("prior12")) / F.lit(12)
-    seasonal = F.col("revenue") + F.col("years") * drift
+    drift = (F.coalesce("last12", F.lit(0)) - F.coalesce("prior12", F.lit(0))) / F.lit(12)
+    seasonal = F.coalesce("revenue", F.lit(0)) + F.col("years") * drift
     enough = F.col("months") >= 24
     return joined.select(
         F.last_day("target").alias("period_end"),

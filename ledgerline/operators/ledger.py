@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.picking import bounded_broadcast, one_row_per_key
+from ledgerline.operators.picking import first_per_key
 
 INVOICE_COLUMNS = ["invoice_no", "issued_on", "due_on", "client_key", "description", "amount"]
 CLIENT_DETAIL_COLUMNS = ["client_name", "company_id", "tax_id", "address"]
@@ -116,10 +116,9 @@ def duplicate_invoice_numbers(ledger: DataFrame) -> DataFrame:
 
     Counting per number is a partial aggregation, so a number repeated on a
     huge number of rows is collapsed before the shuffle; the rows are then
-    picked by a semi join against the set of repeated numbers, broadcast when
-    its size is within bounds so the ledger rows are not shuffled.
+    picked by a semi join against the set of repeated numbers.
     """
-    repeated = bounded_broadcast(
+    repeated = (
         ledger.where(F.col("invoice_no").isNotNull())
         .groupBy("invoice_no")
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -134,19 +133,10 @@ def duplicate_invoice_numbers(ledger: DataFrame) -> DataFrame:
 def first_row_per_number(rows: DataFrame, order: list[str], keep: list[str]) -> DataFrame:
     """One row per non-null ``invoice_no``: the least by ``order``, ascending, nulls first.
 
-    Repeated numbers are reduced with ``min`` over a struct, which compares
-    field by field with nulls first; numbers that occur once pass through
-    without a sort (see ``one_row_per_key``).
+    Rows alike in ``order`` are told apart by the other columns of ``keep``.
     """
     rest = [c for c in keep if c not in order and c != "invoice_no"]
-    out_cols = ["invoice_no", *[c for c in keep if c != "invoice_no"]]
-
-    def least(group: DataFrame) -> DataFrame:
-        return group.groupBy("invoice_no").agg(
-            F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_first")
-        ).select("invoice_no", *[F.col(f"_first.{c}").alias(c) for c in out_cols[1:]])
-
-    return one_row_per_key(rows, ["invoice_no"], least, out_cols)
+    return first_per_key(rows, "invoice_no", order + rest, ["invoice_no", *[c for c in keep if c != "invoice_no"]])
 
 
 def invoice_by_number(ledger: DataFrame, numbers: DataFrame | Iterable[int] | None = None) -> DataFrame:
@@ -247,7 +237,7 @@ def late_cooperation_starts(starts: DataFrame, invoices: DataFrame) -> DataFrame
     aggregate), so the join with the per-client start sees one row per day
     instead of one per invoice.
     """
-    s = bounded_broadcast(earliest_starts(starts))
+    s = earliest_starts(starts)
     per_day = (
         invoices.where(F.col("client_key").isNotNull() & F.col("issued_on").isNotNull())
         .groupBy("client_key", "issued_on")

@@ -1,45 +1,18 @@
-"""Keeping one row per key when most keys hold a single row.
-
-Reducing every group with an aggregate over whole rows (``min`` of a struct,
-``max_by``) makes Spark sort all rows, since such buffers are not fixed-width.
-Most keys of a ledger occur once, so rows are first counted per key (a hash
-aggregate over the key alone); keys that occur once pass straight through an
-anti join with the repeated keys, which adaptive execution broadcasts when
-that set is small, and only the rows of repeated keys are reduced.
-"""
+"""Keeping one row per key in one scan and one shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest keyed set that is broadcast: a million short rows (a key and a few
-# narrow columns) make a hash table of tens of megabytes on each executor.
-# Larger sets are joined with a shuffle.
-BROADCAST_KEY_LIMIT = 1_000_000
-
 
-def bounded_broadcast(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Mark a small keyed set (keys, or one narrow row per key) for broadcast when it has at most
-    ``limit`` rows, else leave it to a shuffle join.
+def first_per_key(rows: DataFrame, key: str, order: Sequence[Column | str], columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the first row by ``order`` of every non-null ``key``.
 
-    The planner cannot estimate the size of an aggregate, so without this it
-    plans a sort-merge join and shuffles the large side before adaptive
-    execution can switch to a broadcast. Counting the keys is one small job.
+    As only the first place is asked for, Spark already keeps one row per key in each
+    task before the shuffle, so a key with very many rows does not gather in one task.
     """
-    return F.broadcast(keys) if keys.count() <= limit else keys
-
-
-def one_row_per_key(
-    rows: DataFrame, key: Sequence[str], reduce_repeated: Callable[[DataFrame], DataFrame], columns: Sequence[str]
-) -> DataFrame:
-    """``columns`` of one row per non-null key; ``reduce_repeated`` picks among repeated keys."""
-    keyed = rows.where(F.col(key[0]).isNotNull()) if len(key) == 1 else rows.dropna(subset=list(key))
-    repeated = bounded_broadcast(
-        keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
-    )
-    single = keyed.join(repeated, list(key), "left_anti").select(*columns)
-    picked = reduce_repeated(keyed.join(repeated, list(key), "left_semi")).select(*columns)
-    return single.unionByName(picked)
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.where(F.col(key).isNotNull()).withColumn("_place", place).where(F.col("_place") == 1).select(*columns)

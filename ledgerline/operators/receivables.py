@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.digits import digit_runs, is_ascii_digits
 from ledgerline.functions.text import strip
-from ledgerline.operators.parallel import spread
-from ledgerline.operators.picking import bounded_broadcast
 
 # Age bands of overdue money, in days since the due date.
 AGE_BANDS = [("1-30", 1, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("91-365", 91, 365), ("over_365", 366, None)]
@@ -86,7 +84,7 @@ def number_lengths(invoices: DataFrame) -> Column:
 
 def line_digit_runs(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, run``: every maximal run of ASCII digits of every line."""
-    return spread(lines.select("file_name", "line_no", "line")).select(
+    return lines.select(
         "file_name", "line_no", F.explode(digit_runs(F.col("line"))).alias("run")
     )
 
@@ -96,7 +94,7 @@ def run_numbers(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no
 
     A run with a leading zero is not the plain text of any number except 0.
     """
-    runs = spread(lines.select(*keep, "line")).select(*keep, F.explode(digit_runs(F.col("line"))).alias("run"))
+    runs = lines.select(*keep, F.explode(digit_runs(F.col("line"))).alias("run"))
     plain = (F.substring("run", 1, 1) != "0") | (F.col("run") == "0")
     return runs.where(plain).select(*keep, F.col("run").try_cast("bigint").alias("value")).where(
         F.col("value").isNotNull()
@@ -267,43 +265,36 @@ def invoice_payment_status(invoices: DataFrame, marks: DataFrame, lines: DataFra
 def statement_matched_invoices(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Ledger numbers found in statement lines, with how many lines and files mention them.
 
-    The counts are built in three partial aggregations (line, file, number),
+    Substrings that are no ledger number are dropped first. The counts are built in three partial aggregations (line, file, number),
     so a number mentioned in a huge share of the lines is still spread over
     many tasks until it is a handful of rows.
     """
-    hits = substring_numbers(lines, number_lengths(invoices))
+    known = invoices.where(F.col("invoice_no").isNotNull()).select(F.col("invoice_no").alias("value")).distinct()
+    hits = substring_numbers(lines, number_lengths(invoices)).join(known, "value", "left_semi")
     per_line = hits.groupBy("value", "file_name", "line_no").agg(F.max("whole").alias("whole"))
     per_file = per_line.groupBy("value", "file_name").agg(
         F.count(F.lit(1)).alias("lines"), F.max("whole").alias("whole")
     )
-    per_number = per_file.groupBy("value").agg(
+    return per_file.groupBy(F.col("value").alias("invoice_no")).agg(
         F.sum("lines").cast("bigint").alias("matching_lines"),
         F.count(F.lit(1)).alias("matching_files"),
         F.max("whole").alias("whole_run"),
     )
-    known = invoices.where(F.col("invoice_no").isNotNull()).select("invoice_no").distinct()
-    return per_number.withColumnRenamed("value", "invoice_no").join(known, "invoice_no", "left_semi")
 
 
 def decoy_only_matches(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Ledger numbers found only inside longer digit runs, with the first such line.
 
-    Whether a number is ever a whole run is a boolean hash aggregate over all
-    hits; the first line (a sort-based ``min`` over a struct) is then picked
-    only for the few numbers that never are.
+    Substrings that are no ledger number are dropped first; one aggregation of the rest then tells
+    both whether a number is ever a whole run and where it stands first.
     """
     hits = substring_numbers(lines, number_lengths(invoices))
     known = invoices.where(F.col("invoice_no").isNotNull()).select(F.col("invoice_no").alias("value")).distinct()
-    decoys = (
-        hits.groupBy("value").agg(F.max("whole").alias("whole"))
-        .where(~F.col("whole"))
-        .join(known, "value", "left_semi")
-        .select("value")
-    )
     first = (
-        hits.join(bounded_broadcast(decoys), "value", "left_semi")
+        hits.join(known, "value", "left_semi")
         .groupBy("value")
-        .agg(F.min(F.struct("file_name", "line_no")).alias("first"))
+        .agg(F.max("whole").alias("whole"), F.min(F.struct("file_name", "line_no")).alias("first"))
+        .where(~F.col("whole"))
     )
     return first.select(
         F.col("value").alias("invoice_no"), F.col("first.file_name").alias("example_file"),

@@ -19,5 +19,5 @@ def run_payment_delay_model(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     return forecast.payment_delay_model(t.invoices, t.bank_lines, as_of)
 
 
-def run_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 6) -> DataFrame:
-    return forecast.revenue_forecast(Tables(spark, data_dir).invoices, horizon)
+def run_revenue_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, horizon: int = 6) -> DataFrame:
+    return forecast.revenue_forecast(Tables(spark, data_dir).invoices, as_of, horizon)

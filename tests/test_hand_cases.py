@@ -169,3 +169,41 @@ def test_payment_qr_string(book):
     rotated = r.iban[4:] + r.iban[:4]
     assert int("".join(str(int(ch, 36)) for ch in rotated)) % 97 == 1
     assert r.payload == "SPD*1.0*ACC:CZ9501000000001234567899*AM:2000.00*CC:CZK*DT:20250124*X-VS:2025001"
+
+
+@pytest.mark.parametrize("duration,rate,hours,fee", [
+    ("1000000000000000:00:00", 1, None, 10**15),
+    ("999999999999999:00:00", 1, Decimal("999999999999999.000"), 999999999999999),
+    ("1000000000000:00:00", 9_000_000, Decimal("1000000000000.000"), 9 * 10**18),
+    ("1000000000000:00:00", 10_000_000, Decimal("1000000000000.000"), None),
+    ("99999999999999999999:00:00", 1, None, None),
+    ("00:00:01", 2**63 - 1, Decimal("0.000"), (2**63 - 1) // 3600),
+    ("00:00:01", -1, Decimal("0.000"), -1),
+    ("01:30:00", -101, Decimal("1.500"), -152),
+])
+def test_time_billing_at_the_limits(spark, duration, rate, hours, fee):
+    r = timing.price(spark.createDataFrame([(duration, rate)], "duration string, rate bigint")).first()
+    assert (r.hours, r.fee) == (hours, fee)
+
+
+@pytest.mark.parametrize("text,lines", [
+    ("/// a", "\na"), ("a ///", "a\n"), ("a /// /// b", "a\n\nb"), ("///", "\n"), (" a ///b ", "a\nb")])
+def test_every_marker_is_a_line_break(spark, text, lines):
+    got = with_description_text(spark.createDataFrame([(text,)], "description string")).first()
+    assert got.description_text == lines
+
+
+def test_an_export_keeps_documents_of_other_invoices(spark, tmp_path):
+    path = str(tmp_path / "documents")
+    schema = "invoice_no bigint, issue_month date, file_name string, text string"
+
+    def export(*rows):
+        docs = spark.createDataFrame([(n, m and D(m), f"{n}.txt", t) for n, m, t in rows], schema)
+        old = spark.read.schema(schema).parquet(path) if (tmp_path / "documents").exists() else None
+        documents.export_documents(docs, docs.select("invoice_no"), path, old)
+        return {r.invoice_no: r.text for r in spark.read.schema(schema).parquet(path).collect()}
+
+    export((1, None, "a"), (3, "2025-01-01", "c"), (4, "2025-02-01", "d"))
+    assert export((2, None, "b")) == {1: "a", 2: "b", 3: "c", 4: "d"}
+    # the only document of January moves to February
+    assert export((3, "2025-02-01", "new")) == {1: "a", 2: "b", 3: "new", 4: "d"}

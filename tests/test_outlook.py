@@ -18,7 +18,7 @@ def test_forecast_recovers_trend_and_season(spark):
     season = [5, -3, 8, 0, 2, -7, 4, 1, -2, 6, -5, 3]
     rows = [(i + 1, _month(i), _month(i), "a", "x", Decimal(1000 + 10 * i + season[i % 12])) for i in range(36)]
     inv = spark.createDataFrame(rows, schemas.INVOICES)
-    got = forecast.revenue_forecast(inv, 14).collect()
+    got = forecast.revenue_forecast(inv, "2022-12-31", 14).collect()
     assert len(got) == 14
     for h, r in enumerate(got, start=1):
         t = 35 + h
@@ -28,11 +28,18 @@ def test_forecast_recovers_trend_and_season(spark):
 
 def test_forecast_with_short_history_is_the_mean_month(spark):
     rows = [(1, dt.date(2024, 1, 5), None, "a", "x", Decimal(100)), (2, dt.date(2024, 3, 5), None, "a", "x", Decimal(200))]
-    got = forecast.revenue_forecast(spark.createDataFrame(rows, schemas.INVOICES), 2).collect()
+    got = forecast.revenue_forecast(spark.createDataFrame(rows, schemas.INVOICES), "2024-03-31", 2).collect()
     assert [(r.period_end, r.forecast, r.method) for r in got] == [
         (dt.date(2024, 4, 30), Decimal(100), "mean_month"), (dt.date(2024, 5, 31), Decimal(100), "mean_month")]
 
 
+def test_forecast_leaves_incomplete_months_out(spark):
+    rows = [(i + 1, _month(i), _month(i), "a", "x", Decimal(1000)) for i in range(37)]
+    inv = spark.createDataFrame(rows, schemas.INVOICES)
+    got = forecast.revenue_forecast(inv, "2022-12-30", 2).collect()
+    assert [(r.period_end, r.forecast) for r in got] == [(dt.date(2022, 12, 31), 1000), (dt.date(2023, 1, 31), 1000)]
+
+
 def test_delay_model_beats_the_overall_mean_on_later_payments(spark):
     rng = random.Random(7)
     habits = {"slow": 30, "prompt": 0, "middle": 10}
@@ -63,6 +70,10 @@ def test_delay_model_beats_the_overall_mean_on_later_payments(spark):
     ).first()
     assert r.n > 100
     assert r.model < 3 < r.baseline
+    late = "2024-12-31"  # all were paid, but the statements of the last months are missing
+    missing = forecast.payment_delay_model(inv, bank.where("line_no <= 600"), late)
+    assert missing.count() > 50
+    assert missing.where(F.col("predicted_paid_on") <= late).count() == 0
 
 
 def test_payment_delays_ignore_numbers_inside_account_numbers(spark):
