@@ -1,8 +1,9 @@
 """Run one job from the command line.
 
-    python -m ledgerline JOB DATA_DIR [--as-of YYYY-MM-DD] [--out PATH] [--show N]
+    python -m ledgerline JOB DATA_DIR [--as-of YYYY-MM-DD] [--numbers N ...] [--out PATH] [--show N]
 
-Without ``--out`` the first rows are printed; with it the result is written
+``--numbers`` names the invoices of jobs that work on given ones, such as
+``invoice_export``. Without ``--out`` the first rows are printed; with it the result is written
 as Parquet. ``python -m ledgerline --list`` names every job.
 """
 
@@ -42,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--as-of", dest="as_of")
+    parser.add_argument("--numbers", type=int, nargs="+")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
@@ -56,6 +58,10 @@ def main(argv: list[str] | None = None) -> None:
     kwargs = {}
     if args.as_of and "as_of" in inspect.signature(fn).parameters:
         kwargs["as_of"] = args.as_of
+    if args.numbers:
+        if "numbers" not in inspect.signature(fn).parameters:
+            parser.error(f"{args.job} does not take invoice numbers")
+        kwargs["numbers"] = args.numbers
     spark = build_session()
     df = fn(spark, args.data_dir, **kwargs)
     if args.out:

@@ -48,6 +48,8 @@ def _read_csv(spark: SparkSession, path: str, headers: dict[str, str]) -> DataFr
     raw = (
         spark.read.option("header", True).option("quote", '"').option("escape", '"')
         .option("encoding", "UTF-8").option("inferSchema", False)
+        # a quoted cell may hold line breaks
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         # a blank cell is null, a quoted "" is an empty text: the null marker is
         # a character that never occurs in the files instead of the empty string

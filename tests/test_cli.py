@@ -21,3 +21,12 @@ def test_runs_a_job_with_a_date(spark, data_root, capsys):
 def test_unknown_job_is_an_error():
     with pytest.raises(SystemExit):
         main(["no_such_job", "/nowhere"])
+
+
+def test_exports_a_given_invoice(spark, data_root, capsys):
+    data_dir = f"{data_root}/sf0.001"
+    number = spark.read.parquet(f"{data_dir}/invoices.parquet").where("invoice_no is not null and client_key is not null").first().invoice_no
+    main(["invoice_export", data_dir, "--numbers", str(number)])
+    assert str(number) in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["monthly_revenue", data_dir, "--numbers", str(number)])

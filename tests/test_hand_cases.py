@@ -4,11 +4,13 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions import timing
 from ledgerline.functions.text import with_description_text
 from ledgerline.operators import billing, documents, ledger, receivables, revenue
+from ledgerline.sources import files
 
 AS_OF = "2025-04-15"
 D = dt.date.fromisoformat
@@ -207,3 +209,21 @@ def test_an_export_keeps_documents_of_other_invoices(spark, tmp_path):
     assert export((2, None, "b")) == {1: "a", 2: "b", 3: "c", 4: "d"}
     # the only document of January moves to February
     assert export((3, "2025-02-01", "new")) == {1: "a", 2: "b", 3: "new", 4: "d"}
+
+
+def test_a_long_invoice_number_is_sent_as_message(book):
+    invoices = book["invoices"].where("invoice_no = 2025001").withColumn("invoice_no", F.lit(2025000000001))
+    payload = documents.payment_qr_payloads(invoices, book["issuer"]).first().payload
+    assert payload.endswith("*DT:20250124*MSG:2025000000001")
+
+
+def test_number_gaps_survive_a_mistyped_number(spark):
+    numbers = spark.createDataFrame([(2025000000001,), (2025000000004,), (9223372036854775807,)], "invoice_no bigint")
+    assert [tuple(r) for r in ledger.invoice_number_gaps(numbers).collect()] == [(2025, 2025000000002, 2025000000003, 2)]
+
+
+def test_a_quoted_line_break_stays_in_its_cell(spark, tmp_path):
+    path = tmp_path / "clients.csv"
+    names = list(files.CLIENT_HEADERS)
+    path.write_text(",".join(names) + "\n" + ",".join(['"a\nb"'] * len(names)) + "\n", encoding="utf-8")
+    assert [r.client_key for r in files.read_clients_csv(spark, str(path)).collect()] == ["a\nb"]
