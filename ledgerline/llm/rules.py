@@ -140,7 +140,7 @@ def learn_rules(examples: DataFrame, max_rules: int = 8, max_conditions: int = 4
     cuts = {f: sorted({c for bad in (True, False) for c in found[f"{f}_{bad}"] or []}) for f in names}
     rules: list[Rule] = []
     left = examples
-    while len(rules) < max_rules:
+    while len(rules) < max_rules and any(cuts.values()):
         rule = _grow(left.where(~F.col("pruning")), cuts, max_conditions)
         if not rule:
             break
