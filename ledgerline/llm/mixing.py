@@ -4,8 +4,8 @@ A text belongs to each domain to a degree: a naive Bayes classifier, whose
 tables are counted from labelled documents, gives the posteriors. The rates of
 documents are the nonnegative solution of a least squares problem, that the
 expected tokens of each domain equal its target, found by projected gradient
-steps. Every step is one aggregation over all documents; only one number for each
-domain comes back. All work on rows is done by Spark expressions.
+steps. Documents with the same posteriors have the same rate, so their tokens are added up
+once and every step is one aggregation over these sums; only one number for each domain comes back. All work on rows is done by Spark expressions.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def marker_table(docs: DataFrame, domain: str, per_domain: int = 12,
 
 
 def with_posteriors(docs: DataFrame, markers: list[str], table: dict[str, tuple[float, list[float]]]) -> DataFrame:
-    """Add ``domains``, one probability per domain of ``table`` in its order; a text without words gets one too."""
+    """Add ``domains``, one probability per domain of ``table`` in its order, to four places; a text without words gets one too."""
     own = F.split(F.lower(F.coalesce("text", F.lit(""))), SPACE)
     seen = docs.withColumn("_seen", F.array_intersect(own, F.array([F.lit(w) for w in markers]).cast("array<string>")))
     scores = F.array([sum((F.when(F.array_contains("_seen", w), x).otherwise(0.0) for w, x in zip(markers, odds)), F.lit(prior))
@@ -61,7 +61,7 @@ def with_posteriors(docs: DataFrame, markers: list[str], table: dict[str, tuple[
     likely = seen.withColumn("_score", scores).withColumn("_best", F.array_max("_score")).withColumn(
         "_likely", F.transform("_score", lambda x: F.exp(x - F.col("_best"))))
     whole = likely.withColumn("_sum", F.aggregate("_likely", F.lit(0.0), lambda a, b: a + b))
-    return whole.withColumn("domains", F.transform("_likely", lambda x: x / F.col("_sum"))).drop(
+    return whole.withColumn("domains", F.transform("_likely", lambda x: F.round(x / F.col("_sum"), 4))).drop(
         "_seen", "_score", "_best", "_likely", "_sum")
 
 
@@ -116,7 +116,7 @@ def mix_documents(docs: DataFrame, domain: str = "lang", weights: dict[str, floa
     text = F.coalesce("text", F.lit(""))
     tokens = F.size(F.filter(F.split(text, SPACE), lambda w: w != "")).cast("long")
     judged = with_posteriors(docs.withColumn("tokens", tokens), markers, table)
-    weighted = stored(judged.select("tokens", "domains"))
+    weighted = stored(judged.groupBy("domains").agg(F.sum("tokens").alias("tokens")))
     held = [x or 0.0 for x in weighted.agg(*[F.sum(F.col("tokens") * F.col("domains")[d]) for d in range(len(names))]).first()]
     wanted = [weights.get(n, 0.0) if weights else h ** flatten if h else 0.0 for n, h in zip(names, held)]
     shares = [w / (sum(wanted) or 1.0) for w in wanted]
