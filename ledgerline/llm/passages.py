@@ -3,8 +3,8 @@
 A passage can start anywhere in a line, so line breaks do not delimit it. Paragraphs are stretches of
 ``LENGTH`` words that begin where a hash of the next words is lowest in its
 surroundings; the same passage is cut the same way wherever it stands, and one of over 50 words
-holds a whole paragraph for certain. Paragraphs with the same MinHash band are compared with the
-first and the one before in that band by the exact Jaccard similarity of their shingles. The
+holds a whole paragraph for certain. All different paragraphs with the same MinHash band are compared by
+the Jaccard similarity of their shingles; a large band is divided into blocks that are compared in pairs. The
 components of similar paragraphs are clusters: the first occurrence of each stays, the others are removals.
 """
 
@@ -34,6 +34,13 @@ def bands_for(recall: float, similarity: float = SIMILARITY, rows: int = ROWS) -
 
 
 BANDS = bands_for(0.95)
+WIDTH = LENGTH - SHINGLE + 1
+# Similar sets of up to WIDTH shingles differ by no more than this many.
+APART = int((1 - SIMILARITY) / (1 + SIMILARITY) * 2 * WIDTH)
+# A band is cut into eight blocks at least when it has more paragraphs than BLOCK, and into blocks of about LARGE at most.
+BLOCK, LARGE = 1024, 4096
+# In groups of up to so many paragraphs every two are compared, for all groups at once.
+SMALL = 32
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -68,15 +75,80 @@ def paragraphs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     else:
         starts[order.argmin()] = True
     at = np.flatnonzero(starts & inside)
-    width = LENGTH - SHINGLE + 1
-    lows = [_lowest(mix(grams ^ np.uint64(k * 0x5851F42D4C957F2D & (2**64 - 1))), width)[at] for k in range(1, BANDS * ROWS + 1)]
+    lows = [_lowest(mix(grams ^ np.uint64(k * 0x5851F42D4C957F2D & (2**64 - 1))), WIDTH)[at] for k in range(1, BANDS * ROWS + 1)]
     bands = np.stack([mix(sum(lows[b * ROWS + r] * np.uint64(2 * r + 3) for r in range(ROWS)) + np.uint64(b)) for b in range(BANDS)], 1)
-    shingles = grams[at[:, None] + np.arange(width)]
-    places = np.arange(1, 2 * width, 2, dtype=np.uint64)
+    shingles = grams[at[:, None] + np.arange(WIDTH)]
+    places = np.arange(1, 2 * WIDTH, 2, dtype=np.uint64)
     begin = np.searchsorted(words.row, words.row[at])
     return words.row[at], at - begin, mix((shingles * places).sum(1, dtype=np.uint64)), bands, shingles
 
 
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the shingles in each row of ``a`` and of ``b``, sorted, are similar sets."""
+    distinct = lambda x: 1 + (x[:, 1:] != x[:, :-1]).sum(1)
+    union = distinct(np.sort(np.concatenate([a, b], 1), 1))
+    return distinct(a) + distinct(b) - union >= SIMILARITY * union
+
+
+def similar_rows(group: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect all similar paragraphs of each group; rows of a group stand together.
+
+    Each set also has 64 bits, one set by each shingle. Those of two sets differ in no more places than
+    the sets do, so only pairs with few different bits are compared in full.
+    """
+    bits = np.bitwise_or.reduce(np.uint64(1) << (shingles & np.uint32(63)).astype(np.uint64), 1)
+    start = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+    end = np.append(start[1:], len(group))
+    near = lambda a, b: np.bitwise_count(bits[a] ^ bits[b]) <= APART
+    found = [(start[:0], start[:0])]
+    last = np.repeat(end, end - start)
+    rows = np.flatnonzero(np.repeat(end - start <= SMALL, end - start))
+    for step in range(1, SMALL):
+        rows = rows[rows + step < last[rows]]
+        close = rows[near(rows, rows + step)]
+        close = close[_alike(shingles[close], shingles[close + step])]
+        found.append((close, close + step))
+    # In a large group each paragraph is compared with those that nothing is linked with yet.
+    for at, to in zip(start[end - start > SMALL], end[end - start > SMALL]):
+        rest, linked = np.arange(at, to), []
+        while len(rest):
+            if linked:
+                one = linked.pop()
+            else:
+                one, rest = rest[0], rest[1:]
+            close = rest[near(rest, one)]
+            close = close[_alike(shingles[close], np.broadcast_to(shingles[one], (len(close), shingles.shape[1])))]
+            if len(close):
+                found.append((np.full(len(close), one), close))
+                linked += close.tolist()
+                rest = np.setdiff1d(rest, close, assume_unique=True)
+    a, b = zip(*found)
+    return np.concatenate(a), np.concatenate(b)
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the similar paragraphs of each task, from rows sorted by task."""
+
+    def links(part: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(part)
+        node = table.column("node").to_numpy()
+        shingles = np.frombuffer(b"".join(table.column("shingles").to_pylist()), np.uint32).reshape(-1, WIDTH)
+        a, b = similar_rows(table.column("task").to_numpy(), shingles)
+        return pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], ["a", "b"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            task = batch.column("task").to_numpy()
+            whole = int(np.flatnonzero(np.append(True, task[1:] != task[:-1]))[-1])  # the last task may go on
+            if whole:
+                yield links([*held, batch.slice(0, whole)])
+                held = []
+            held.append(batch.slice(whole))
+    if held:
+        yield links(held)
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Stretches of ``docs`` (doc_id, text) that another document has before them.
 
@@ -102,22 +174,24 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 _, _, node, _, shingles = paragraphs(block.column("text"))
                 hit = np.flatnonzero(bitmap.known(wanted.value, node))
                 node, at = np.unique(node[hit], return_index=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(node.view(np.int64)), pa.array(list(shingles[hit[at]].view(np.int64)), pa.list_(pa.int64()))], ["node", "shingles"])
+                # 32 bits each: only the few shingles that two nearly similar sets do not share could be mistaken for equal.
+                short = np.sort((shingles[hit[at]] >> np.uint64(32)).astype(np.uint32), 1)
+                yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), pa.array([x.tobytes() for x in short], pa.binary())], ["node", "shingles"])
 
     bands = [f"band{b}" for b in range(BANDS)]
     found = stored(docs.mapInArrow(cut, f"doc_id long, first_word int, node long, {', '.join(b + ' long' for b in bands)}"))
-    # Equal paragraphs are one node and need no comparison; of others in a band each meets the first and the one before.
-    banded = found.select("node", F.explode(F.array(*bands)).alias("band")).groupBy("band", "node").agg(F.lit(1).alias("one"))
-    same = Window.partitionBy("band").orderBy("node")
-    near = banded.select("node", F.first("node").over(same).alias("first"), F.lag("node").over(same).alias("before"))
-    met = near.where("first < node").select("node", F.explode(F.array("first", "before")).alias("other"))
-    pairs = stored(met.distinct())
-    wanted = spark.sparkContext.broadcast(bitmap.build(pairs.select("node").union(pairs.select("other")), "node"))
-    sets = stored(docs.mapInArrow(contents, "node long, shingles array<long>").dropDuplicates(["node"]))
-    other = sets.select(F.col("node").alias("other"), F.col("shingles").alias("theirs"))
-    alike = F.size(F.array_intersect("shingles", "theirs")) >= SIMILARITY * F.size(F.array_union("shingles", "theirs"))
-    linked = components(pairs.join(sets, "node").join(other, "other").where(alike).select(F.col("node").alias("a"), F.col("other").alias("b")))
+    # Equal paragraphs are one node and need no comparison. Bands of the same paragraphs are compared once.
+    banded = found.select("node", F.explode(F.array(*bands)).alias("band")).distinct()
+    size = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.expr("bit_xor(xxhash64(node))").alias("members")).where("n > 1")
+    cuts = F.when(F.col("n") <= BLOCK, 1).otherwise(F.greatest(F.lit(8), F.ceil(F.col("n") / LARGE))).cast("int")
+    size = size.groupBy("n", "members").agg(F.min("band").alias("band")).select("band", cuts.alias("blocks"))
+    placed = banded.join(size, "band").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 or block != other")
+    tasks = stored(met.select("node", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("task")))
+    wanted = spark.sparkContext.broadcast(bitmap.build(tasks, "node"))
+    sets = docs.mapInArrow(contents, "node long, shingles binary").dropDuplicates(["node"])
+    full = tasks.join(sets, "node").select("task", "node", "shingles")
+    linked = components(full.repartition("task").sortWithinPartitions("task").mapInArrow(_compared, "a long, b long"))
     # Only clusters with two documents are of interest.
     by_node = found.groupBy("node").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     rooted = by_node.join(linked, "node", "left").withColumn("cluster", F.coalesce("root", "node"))
