@@ -20,25 +20,28 @@ from ledgerline.llm import bitmap
 from ledgerline.llm.tables import read, stored
 from ledgerline.llm.words import Words, blocks, lists, mix, split_words
 
-MASKS = ("1101101101", "1110010111", "1011101011")
-SPAN = len(MASKS[0])
+# Wherever a fifth of 10 to 20 words is replaced, one of these masks fits between the replaced words.
+MASKS = ("1101111", "111010011", "1100010111", "1111101", "1110111", "101001111")
+SPAN = max(map(len, MASKS))
 # A passage counts when this many words in a row, or the whole item if it is shorter, agree for the most part.
 STRETCH, AGREEING = 20, 0.8
 
 
 def seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all seeds that lie within one text, and the first word of each."""
-    size = len(words.hash) - SPAN + 1
-    if size <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    first = np.flatnonzero(words.row[:size] == words.row[SPAN - 1:])
-    out = []
+    """Hashes of all seeds that lie within one text of at least ``SPAN`` words, and the first word of each."""
+    long = words.per_row >= SPAN
+    seed, place = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for k, mask in enumerate(MASKS):
+        size = len(words.hash) - len(mask) + 1
+        if size <= 0:
+            continue
+        first = np.flatnonzero((words.row[:size] == words.row[len(mask) - 1:]) & long[words.row[:size]])
         h = np.full(size, k + 1, np.uint64)
         for j in [j for j, c in enumerate(mask) if c == "1"]:
             h = h * np.uint64(0x9E3779B97F4A7C15) + words.hash[j:j + size]
-        out.append(mix(h[first]))
-    return np.concatenate(out), np.tile(first, len(MASKS))
+        seed.append(mix(h[first]))
+        place.append(first)
+    return np.concatenate(seed), np.concatenate(place)
 
 
 def _benchmark_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +76,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns are ignored. Returns
     doc_id, text_key (a hash of the text), item_id, first_word, n_words and n_agreeing of the best stretch.
-    Null and empty texts share nothing, nor do texts of fewer words than a mask spans. Repeated
+    Null and empty texts share nothing, nor do texts of under ten words. Repeated
     rows give one pair.
     """
     spark = docs.sparkSession

@@ -1,18 +1,21 @@
 """Text operators against brute force on small made-up texts, with null, empty, repeated and long rows."""
 
+import itertools
 import math
 import random
 import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm.decontaminate import find_passages
+from ledgerline.llm.decontaminate import find_passages, seeds
 from ledgerline.llm.jaccard import similar_groups
 from ledgerline.llm.language_model import score_texts
 from ledgerline.llm.rules import text_statistics
+from ledgerline.llm.words import split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -99,3 +102,24 @@ def test_passages_are_found_with_a_replaced_word(spark):
     found = find_passages(spark.createDataFrame(docs, "doc_id long, text string"),
                           spark.createDataFrame([(7, item), (8, None), (9, text(30))], "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 7), (2, 7)}
+
+
+def test_passages_are_found_with_every_fifth_word_replaced(spark):
+    rng = random.Random(10)
+    text = lambda n: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
+    items = [text(n) for n in (10, 15, 20, 60)]
+    changed = [[w if k % 5 != 4 else "replaced" for k, w in enumerate(item)] for item in items]
+    docs = [(k, " ".join(text(12) + c + text(7))) for k, c in enumerate(changed)]
+    found = find_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                          spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k in range(4)}
+
+
+@pytest.mark.parametrize("length", range(10, 21))
+def test_a_seed_is_left_wherever_a_fifth_of_the_words_is_replaced(length):
+    item = [f"w{k}" for k in range(length)]
+    changed = [[f"x{k}" if k in gone else w for k, w in enumerate(item)] for gone in itertools.combinations(range(length), length // 5)]
+    known = set(seeds(split_words(pa.array([" ".join(item)])))[0].tolist())
+    words = split_words(pa.array([" ".join(c) for c in changed]))
+    seed, first = seeds(words)
+    assert {int(r) for r, s in zip(words.row[first], seed.tolist()) if s in known} == set(range(len(changed)))
