@@ -33,8 +33,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return without_passages(docs, read(spark, sf_dir, "benchmark"))
 
 
-def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents so that languages even out; none is lost."""
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat documents so that sources and languages even out; none is lost."""
     return repeat_by_rate(docs)
 
 
@@ -47,7 +47,7 @@ STAGES = [
     ("quality", keep_good_quality),
     ("near copies", drop_near_copies),
     ("benchmark", drop_benchmark_passages),
-    ("mixing", mix_languages),
+    ("mixing", mix_sources),
     ("sharding", shard),
 ]
 
