@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pytest
 
 from ledgerline.llm.rules import judge_documents
-from ledgerline.llm.secrets import generated_findings, train_network, window
+from ledgerline.llm.secrets import candidates, find_secrets, generated_findings, patterns, train_network, window
 
 
 def test_character_network_tells_new_credentials_from_other_tokens():
@@ -20,6 +21,27 @@ def test_character_network_tells_new_credentials_from_other_tokens():
     assert found[~truth].mean() < 0.05
 
 
+@pytest.fixture(scope="module")
+def network():
+    texts, places, truth = generated_findings()
+    return train_network(np.array([window(t, *p) for t, p in zip(texts, places)]), np.array(truth))
+
+
+def test_letter_only_and_short_credentials_are_found(spark, network):
+    # Made-up credentials.
+    keys = ["key = qVzXbTkWpLmRjHsN", "use GhqZtWxKpVbnRjLmQdXs here", "pwd: x7Kq2ZpW", "login_key: 'Vq8ZkT3xR'"]
+    plain = ["the key: another thing", "nothing of interest stands here"]
+    rows = [(k, f"some words before {t} and after") for k, t in enumerate(keys + plain)]
+    found = find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), network).collect()
+    assert {r.doc_id for r in found if "model" in r.spans} == set(range(len(keys)))
+
+
+def test_every_generated_credential_is_a_candidate():
+    texts, places, truth = generated_findings(2000, 8)
+    for text, (_, end), secret in zip(texts, places, truth):
+        assert not secret or end in {e for _, e, _ in candidates(text, [])} or patterns(text)
+
+
 def test_rules_judge_new_documents(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 9)))
