@@ -27,6 +27,15 @@ def network():
     return train_network(np.array([window(t, *p) for t, p in zip(texts, places)]), np.array(truth))
 
 
+def test_the_threshold_keeps_the_recall_of_uncertain_credentials():
+    texts, places, truth = generated_findings()  # made-up credentials
+    x, truth = np.array([window(t, *p) for t, p in zip(texts, places)]), np.array(truth)
+    truth |= np.random.default_rng(1).random(len(truth)) < 0.1  # some look like other tokens
+    net = train_network(x, truth)
+    held = (np.arange(len(truth)) % 5 == 0) & truth
+    assert (net.probability(x[held]) >= net.threshold).mean() >= 0.97
+
+
 def test_letter_only_and_short_credentials_are_found(spark, network):
     # Made-up credentials.
     keys = ["key = qVzXbTkWpLmRjHsN", "use GhqZtWxKpVbnRjLmQdXs here", "pwd: x7Kq2ZpW", "login_key: 'Vq8ZkT3xR'"]
