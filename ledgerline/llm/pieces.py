@@ -75,8 +75,9 @@ class PieceTable:
             if self._learn(piece):  # others are never made
                 self.endings.add_word(piece, piece)
         self.endings.make_automaton()
-        inner = any(SPACE in piece.lstrip(SPACE) or "\n" in piece and len(piece) > 1 for piece in self.ids)
-        self.words = re.compile("(?s).+" if inner else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+        # Whether no piece goes on after a word's end or a line break, so that words can be encoded one by one.
+        self.parts_words = not any(SPACE in piece.lstrip(SPACE) or "\n" in piece and len(piece) > 1 for piece in self.ids)
+        self.words = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if self.parts_words else "(?s).+")
         self.fits = Memory(lambda pair: self.compatible(*pair))
         self.word_ids = Memory(self.ids_of)
 
