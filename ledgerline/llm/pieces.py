@@ -20,7 +20,6 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -32,27 +31,46 @@ from ledgerline.llm.tables import read
 
 SPACE = "▁"  # stands for a space in pieces
 MODEL = "piece_bpe_32k.model"
-# Words, and pairs of pieces, remembered by each Python worker; the oldest half goes when they are too many.
-REMEMBERED = 1 << 20
-LONG_WORD = 64
+# Words of up to LONG_WORD characters are remembered by each Python worker, about so many; BLOCK characters of text are encoded at once.
+REMEMBERED, LONG_WORD, BLOCK = 1 << 19, 64, 1 << 22
 NEVER = float("-inf")
 
 
-class Memory(dict):
-    """Results of a function for the keys it was last asked for, but for those of long texts."""
+class _Grown:
+    """How the last (or first) part of each piece grows while it is merged: the parts, each with the score at which it goes on."""
 
-    def __init__(self, make: Callable) -> None:
-        super().__init__()
-        self.make = make
+    def __init__(self, parts: list[list[tuple[int, float]]]) -> None:
+        self.start = np.cumsum([0, *map(len, parts)])[:-1]
+        self.part = np.array([part for grown in parts for part, _ in grown])
+        self.goes = np.array([score for grown in parts for _, score in grown])
 
-    def __missing__(self, key):
-        value = self.make(key)
-        if len(key) <= LONG_WORD:
-            if len(self) >= REMEMBERED:
-                for old in list(self)[:REMEMBERED // 2]:
-                    del self[old]
-            self[key] = value
-        return value
+
+class _Lookup:
+    """Values of whole numbers, or ``missing``: a table that is mostly empty, where a taken place sends a number to the next."""
+
+    def __init__(self, values: dict[int, float], missing: float) -> None:
+        self.shift = np.uint64(64 - max(4, (16 * len(values)).bit_length()))
+        self.keys = np.full((1 << (64 - int(self.shift))) + len(values), -1)
+        self.values = np.full(len(self.keys), missing)
+        keys, given = np.array([*values], np.int64), np.array([*values.values()])
+        at = self._place(keys)
+        while len(keys):
+            free = self.keys[at] == -1
+            self.keys[at[free]], self.values[at[free]] = keys[free], given[free]
+            rest = self.keys[at] != keys
+            keys, given, at = keys[rest], given[rest], at[rest] + 1
+
+    def _place(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        at = self._place(keys)
+        while True:
+            held = self.keys[at]
+            on = np.flatnonzero((held != keys) & (held != -1))
+            if not len(on):
+                return self.values[at]
+            at[on] += 1
 
 
 class PieceTable:
@@ -67,21 +85,46 @@ class PieceTable:
         self.ids = {self.library.id_to_piece(i): i for i in named}
         self.scores = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.endings = ahocorasick.Automaton()
-        # How the first and the last part of each piece grow while it is merged: each with the score at which it goes on.
-        self.firsts: dict[str, list[tuple[str, float]]] = {}
-        self.lasts: dict[str, list[tuple[str, float]]] = {}
-        for piece in self.ids:
-            if self._learn(piece):  # others are never made
-                self.endings.add_word(piece, piece)
-        self.endings.make_automaton()
         # Whether no piece goes on after a word's end or a line break, so that words can be encoded one by one.
         self.parts_words = not any(SPACE in piece.lstrip(SPACE) or "\n" in piece and len(piece) > 1 for piece in self.ids)
         self.words = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if self.parts_words else "(?s).+")
-        self.fits = Memory(lambda pair: self.compatible(*pair))
-        self.word_ids = Memory(self.ids_of)
-
-    def merges(self, text: str) -> Iterator[tuple[float, list[str]]]:
+        self.known: dict[str, bytes] = {}
+        self.fits: dict[tuple[int, int], bool] = {}
+        self.size = len(every)
+        self._build()
+
+    def _build(self) -> None:
+        """The automaton that reads backwards from a character through the pieces that end there, and how these are merged."""
+        firsts, lasts = ([[(i, NEVER)] for i in range(self.size)] for _ in range(2))
+        letters = {c: k for k, c in enumerate(sorted({c for piece in self.ids for c in piece}), 1)}
+        self.foreign = re.compile(f"([^{re.escape(''.join(letters))}])")
+        self.letter = np.zeros(0x110000, np.int64)
+        self.letter[[ord(c) for c in letters]] = list(letters.values())
+        self.n_letters = len(letters) + 1
+        steps: dict[int, int] = {}
+        self.longest, ends = max(map(len, self.ids)), {}
+        self.uneven = np.zeros(self.size, bool)  # pieces whose scores do not tell what is merged first
+        for piece, number in self.ids.items():
+            merges = list(self._merges(piece))
+            if merges[-1][1] != [piece]:
+                continue  # never made
+            state = 0
+            for c in reversed(piece):
+                state = steps.setdefault(state * self.n_letters + letters[c], len(steps) + 1)
+            ends[state] = number
+            scores = [score for score, _ in merges]
+            if len(piece) > 1 and (set(piece) == {SPACE} or scores != sorted(scores, reverse=True)):
+                self.uneven[number] = True
+            for grown, end in ((firsts, 0), (lasts, -1)):
+                after = [parts[end] for _, parts in merges[1:]] + [""]
+                grown[number] = [(self.ids[parts[end]], score) for (score, parts), then in zip(merges, after) if parts[end] != then]
+        self.steps, self.ends = _Lookup(steps, -1), np.array([ends.get(state, -1) for state in range(len(steps) + 1)])
+        self.firsts, self.lasts = _Grown(firsts), _Grown(lasts)
+        joined = {self.ids[piece[:i]] * self.size + self.ids[piece[i:]]: self.scores[piece]
+                  for piece in self.ids for i in range(1, len(piece)) if piece[:i] in self.ids and piece[i:] in self.ids}
+        self.joined = _Lookup(joined, NEVER)
+
+    def _merges(self, text: str) -> Iterator[tuple[float, list[str]]]:
         """Merges the best pair of a short text, the first of equal ones, until none is a piece: each score, and the parts before it."""
         parts = list(text)
         while True:
@@ -93,63 +136,139 @@ class PieceTable:
             at = scores.index(best)
             parts = [*parts[:at], parts[at] + parts[at + 1], *parts[at + 2:]]
 
-    def _learn(self, piece: str) -> bool:
-        steps = list(self.merges(piece))
-        if steps[-1][1] != [piece]:
-            return False
-        ranks = [score for score, _ in steps]
-        if ranks == sorted(ranks, reverse=True) and set(piece) != {SPACE}:  # only then do the scores tell what comes first
-            for grown, end in ((self.firsts, 0), (self.lasts, -1)):
-                parts = [(score, parts[end]) for score, parts in steps]
-                grown[piece] = [(part, score) for (score, part), (_, after) in zip(parts, [*parts[1:], (0, None)]) if part != after]
-        return True
-
-    def compatible(self, left: str, right: str) -> bool:
-        """Whether merging the joined text gives these two pieces: no merge across their border may come first."""
-        last, first = self.lasts.get(left), self.firsts.get(right)
-        if last is None or first is None:
-            return list(self.merges(left + right))[-1][1] == [left, right]
-        i = j = 0
-        while True:
-            (a, a_goes), (b, b_goes) = last[i], first[j]
-            across = self.scores.get(a + b, NEVER)
-            if across > a_goes and across >= b_goes and across != NEVER:
-                return False
-            if a_goes == b_goes == NEVER:
-                return True
-            if a_goes >= b_goes:
-                i += 1
-            else:
-                j += 1
-
-    def split(self, text: str) -> list[str]:
-        """The pieces of a text; characters that are no piece stand alone."""
-        last = list(text)  # the last piece of the prefix up to each character
-        done, fits = -1, self.fits
-        for end, piece in self.endings.iter(text):  # longer pieces first
-            if end == done:
-                continue
-            start = end + 1 - len(piece)
-            if start == 0 or fits[last[start - 1], piece]:
-                last[end], done = piece, end
-        pieces, at = [], len(text)
-        while at:
-            pieces.append(last[at - 1])
-            at -= len(pieces[-1])
-        return pieces[::-1]
-
-    def ids_of(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.split(word):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids += [self.bytes[b] for b in piece.encode()]
-        return np.array(ids, "<i4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, 32 bits each."""
-        return b"".join(map(self.word_ids.__getitem__, self.words.findall(self.library.normalize(text))))
+    def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging the joined text of two pieces gives them again: no merge across their border may come before those inside."""
+        fits = np.ones(len(left), bool)
+        rows, i, j = np.arange(len(left)), self.lasts.start[left], self.firsts.start[right]
+        while len(rows):
+            a_goes, b_goes = self.lasts.goes[i], self.firsts.goes[j]
+            across = self.joined[self.lasts.part[i] * self.size + self.firsts.part[j]]
+            broken = (across > a_goes) & (across >= b_goes) & (across != NEVER)
+            fits[rows[broken]] = False
+            on = ~broken & ((a_goes != NEVER) | (b_goes != NEVER))
+            first = a_goes >= b_goes
+            rows, i, j = rows[on], (i + first)[on], (j + ~first)[on]
+        for row in np.flatnonzero(self.uneven[left] | self.uneven[right]):
+            pair = [self.library.id_to_piece(int(side[row])) for side in (left, right)]
+            fits[row] = list(self._merges("".join(pair)))[-1][1] == pair
+        return fits
+
+    def _endings(self, words: list[str]) -> np.ndarray:
+        """The piece of each length that ends at each character of the words, or -1."""
+        size = np.array(list(map(len, words)))
+        letter = self.letter[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        place = np.arange(len(letter)) - np.repeat(np.cumsum(size) - size, size)
+        ending = np.full((self.longest, len(letter)), -1, np.int32)
+        at, state = np.arange(len(letter)), np.zeros(len(letter), np.int64)
+        for back in range(self.longest):
+            inside = place[at] >= back
+            at, state = at[inside], state[inside]
+            state = self.steps[state * self.n_letters + letter[at - back]].astype(np.int64)
+            at, state = at[state >= 0], state[state >= 0]
+            ending[back, at] = self.ends[state]
+        return ending
+
+    def _long_word(self, word: str) -> bytes:
+        """The ids of one word, prefix by prefix."""
+        last: list[tuple[int, int]] = []  # piece and length
+        for at, pieces in enumerate(self._endings([word]).T.tolist()):
+            for back in range(min(at, self.longest - 1), -1, -1):
+                piece = pieces[back]
+                if piece < 0:
+                    continue
+                if back < at:
+                    pair = last[at - back - 1][0], piece
+                    if pair not in self.fits:
+                        self.fits[pair] = bool(self.compatible(*np.array(pair)[:, None])[0])
+                    if not self.fits[pair]:
+                        continue
+                last.append((piece, back + 1))
+                break
+        ids, at = [], len(word) - 1
+        while at >= 0:
+            ids.append(last[at][0])
+            at -= last[at][1]
+        return np.array(ids[::-1], "<i4").tobytes()
+
+    def _short_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words, longest first; all their prefixes of one length are handled at once."""
+        if not words:
+            return []
+        ending = self._endings(words)
+        size = np.array(list(map(len, words)))
+        start = np.cumsum(size) - size
+        last, length = np.zeros(ending.shape[1], np.int32), np.zeros(ending.shape[1], np.int32)
+        for prefix in range(size[0]):
+            at = start[:np.searchsorted(-size, -prefix)] + prefix
+            for back in range(min(prefix, self.longest - 1), -1, -1):
+                piece = ending[back, at]
+                some = np.flatnonzero(piece >= 0)
+                if len(some) and back < prefix:
+                    some = some[self.compatible(last[at[some] - back - 1], piece[some])]
+                if len(some):
+                    last[at[some]], length[at[some]] = piece[some], back + 1
+                    at = np.delete(at, some)
+        # Backwards from the ends of the words.
+        found, rows, at = [], np.arange(len(words)), start + size - 1
+        count = np.zeros(len(words), np.int64)
+        while len(rows):
+            found.append((rows, last[at]))
+            count[rows] += 1
+            at = at - length[at]
+            on = at >= start[rows]
+            rows, at = rows[on], at[on]
+        ends = np.cumsum(count)
+        ids = np.zeros(ends[-1], np.int32)
+        for step, (rows, piece) in enumerate(found, 1):
+            ids[ends[rows] - step] = piece
+        flat = ids.astype("<i4").tobytes()
+        return [flat[a:b] for a, b in zip((4 * (ends - count)).tolist(), (4 * ends).tolist())]
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, 32 bits each. Characters that are no piece stand alone, as bytes."""
+        if not words:
+            return []
+        size = np.array(list(map(len, words)))
+        foreign = self.letter[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)] == 0
+        plain = (size <= LONG_WORD) & ~np.logical_or.reduceat(foreign, np.cumsum(size) - size)
+        order = np.flatnonzero(plain)[np.argsort(-size[plain], kind="stable")].tolist()
+        out: list[bytes] = [b""] * len(words)
+        for at, ids in zip(order, self._short_words([words[at] for at in order])):
+            out[at] = ids
+        for at in np.flatnonzero(~plain).tolist():
+            parts = self.foreign.split(words[at])  # every second one is a character that is no piece
+            out[at] = b"".join([np.array([self.bytes[b] for b in part.encode()], "<i4").tobytes() if k % 2 else self._long_word(part)
+                                for k, part in enumerate(parts) if part])
+        return out
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, 32 bits each."""
+        return self.encode_pieces([self.library.normalize(text) for text in texts])
+
+    def encode_pieces(self, texts: list[str]) -> list[bytes]:
+        """The same for texts that are normalised, with ``SPACE`` for spaces."""
+        return by_words(texts, self.words, self.known, self.encode_words)
+
+
+def by_words(texts: list[str], words: re.Pattern, known: dict[str, bytes], encode: Callable[[list[str]], list[bytes]]) -> list[bytes]:
+    """The joined ids of all words of each text. ``encode`` is asked for those not ``known``, which are remembered."""
+    out: list[bytes] = []
+    size, held = 0, []
+    for at, text in enumerate(texts, 1):
+        held.append(words.findall(text))
+        size += len(text)
+        if size < BLOCK and at < len(texts):
+            continue
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = list(set().union(*held).difference(known))
+        known.update(zip(new, encode(new)))
+        out += [b"".join(map(known.__getitem__, found)) for found in held]
+        for word in new:
+            if len(word) > LONG_WORD:
+                del known[word]
+        size, held = 0, []
+    return out
 
 
 @lru_cache(2)
@@ -173,7 +292,7 @@ def encoder(model: bytes, ends: bool = True) -> Callable[[Column | str], Column]
     def encode(texts: pa.Array) -> pa.Array:
         pieces = table(model)
         first, last = ((np.array([i], "<i4").tobytes() for i in (pieces.library.bos_id(), pieces.library.eos_id())) if ends else (b"", b""))
-        rows = [first + pieces.encode(text or "") + last for text in texts.to_pylist()]
+        rows = [first + row + last for row in pieces.encode([text or "" for text in texts.to_pylist()])]
         offsets = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 

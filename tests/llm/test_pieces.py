@@ -30,8 +30,9 @@ def test_equals_the_library_for_any_text(model):
     alphabets = ["abcdeinrst", " a\n\tx  ▁", "ab01=-", "абвге жзи", "".join(map(chr, range(0x4E00, 0x4F00))), "--**  ##=="]
     texts = ODD + ["".join(choose.choice(names) for _ in range(choose.randint(1, 9))).replace("▁", choose.choice(" ▁")) for _ in range(4000)]
     texts += ["".join(choose.choice(letters) for _ in range(choose.randint(1, 60))) for letters in alphabets for _ in range(500)]
-    for text in texts:
-        assert np.frombuffer(table.encode(text), np.int32).tolist() == table.library.encode(text), text
+    texts += ["".join(choose.choice(letters) for _ in range(300)) for letters in alphabets]  # words too long to be remembered
+    for text, ids in zip(texts, table.encode(texts)):
+        assert np.frombuffer(ids, np.int32).tolist() == table.library.encode(text), text
 
 
 def test_columns_of_ids_and_texts(spark, model):
