@@ -69,7 +69,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 # Version of the layout of stored job state; a new layout starts from fresh
 # folders instead of resuming state it cannot read.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.billing import TIME_LOG_COLUMNS, latest_versions
 from ledgerline.operators.receivables import invalid_paid_marks, paid_numbers
-from ledgerline.sources.merge import read_merged, read_or_none, replace_all, upsert
+from ledgerline.sources.merge import read_or_none, read_table, replace_all, upsert
 
 LOAD_BATCH = "load_batch"
 
@@ -23,7 +23,7 @@ LOAD_BATCH = "load_batch"
 def ingest_ledger(invoices: DataFrame, clients: DataFrame, starts: DataFrame | None, target: str) -> DataFrame:
     """Write the ledger, the register and the starts as tables under ``target``.
 
-    Every row is kept as recorded. Each table is staged before it replaces the
+    Every row is kept as recorded. Each table is whole before it replaces the
     previous one, so a rerun over the same sources gives the same tables.
     Returns the written ledger table.
     """
@@ -32,7 +32,7 @@ def ingest_ledger(invoices: DataFrame, clients: DataFrame, starts: DataFrame | N
     replace_all(clients, f"{base}/billing_clients")
     if starts is not None:
         replace_all(starts, f"{base}/coop_starts")
-    return invoices.sparkSession.read.parquet(f"{base}/invoices")
+    return read_table(invoices.sparkSession, f"{base}/invoices")
 
 
 def ingest_paid_marks(marks: DataFrame, target: str) -> DataFrame:
@@ -40,7 +40,7 @@ def ingest_paid_marks(marks: DataFrame, target: str) -> DataFrame:
     base = target.rstrip("/")
     replace_all(paid_numbers(marks), f"{base}/paid_numbers")
     replace_all(invalid_paid_marks(marks), f"{base}/paid_marks_quarantine")
-    return marks.sparkSession.read.parquet(f"{base}/paid_numbers")
+    return read_table(marks.sparkSession, f"{base}/paid_numbers")
 
 
 def append_statement_batch(lines: DataFrame, target: str, batch_id: int) -> None:
@@ -91,5 +91,5 @@ def ingest_statement_folder(spark, folder: str, target: str) -> DataFrame:
 def ingest_time_logs(time_logs: DataFrame, target: str) -> DataFrame:
     """Merge an export into the time entry table, the newest ``received_at`` winning per entry."""
     path = f"{target.rstrip('/')}/time_entries"
-    upsert(latest_versions(time_logs), path, ["entry_id"], order=[F.col("received_at")])
-    return read_merged(time_logs.sparkSession, path).select(*TIME_LOG_COLUMNS)
+    upsert(latest_versions(time_logs), path, ["entry_id"], order=["received_at"])
+    return read_table(time_logs.sparkSession, path).select(*TIME_LOG_COLUMNS)

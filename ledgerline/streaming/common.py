@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerline import schemas
 from ledgerline.session import ensure_checkpoint_dir, job_folder
+from ledgerline.sources.records import add_record, file_versions, last_record
 from ledgerline.sources.tables import conform
 
 
@@ -42,8 +43,19 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def job_paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """``(folder for tables, checkpoint folder)`` of a streaming job over ``source``."""
+    """``(folder for tables, checkpoint folder)`` of a streaming job over ``source``.
+
+    A stream reads every file once and never looks at it again. So the job keeps a record of the files there were, and starts
+    afresh in new folders if one of them has been replaced or removed since.
+    """
     ensure_checkpoint_dir(spark)
     root = job_folder(spark, job, source)
+    files = file_versions(spark, source)
+    number, before = last_record(spark, f"{root}/sources")
+    unchanged = before is not None and all(files.get(path) == version for path, version in before["files"].items())
+    start = before["start"] if unchanged else number + 1
+    if not unchanged or files != before["files"]:
+        add_record(spark, f"{root}/sources", number + 1, {"start": start, "files": files})
+    root = f"{root}/start-{start}"
     return root + "/tables", root + "/checkpoint"
 

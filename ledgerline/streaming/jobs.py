@@ -16,7 +16,7 @@ from ledgerline.functions.text import utc_date
 from ledgerline.operators import billing
 from ledgerline.operators.receivables import numbers_in_statements, overdue_not_marked_paid
 from ledgerline.operators.revenue import _gap_filled
-from ledgerline.sources.merge import read_merged, read_or_none, replace_all, rows_for_keys, upsert
+from ledgerline.sources.merge import read_or_none, read_table, replace_all, rows_for_keys, upsert
 from ledgerline.streaming.common import run_to_end
 
 UNPAID_COLUMNS = ["issued_on", "client_key", "amount", "invoice_no"]
@@ -49,7 +49,7 @@ def monthly_revenue(invoices: DataFrame, tables: str, checkpoint: str) -> DataFr
 
     run_to_end(sums.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
     spark = invoices.sparkSession
-    state = read_or_none(spark, out)
+    state = read_table(spark, out)
     if state is None:
         state = spark.createDataFrame([], "period_start date, revenue decimal(28,2), invoice_rows bigint")
     series = _gap_filled(state.select("period_start", F.col("revenue").cast("decimal(28,2)"), "invoice_rows"), 1)
@@ -69,7 +69,7 @@ def duplicate_numbers(invoices: DataFrame, tables: str, checkpoint: str) -> Data
         upsert(batch, out, ["invoice_no"])
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    state = read_merged(invoices.sparkSession, out)
+    state = read_table(invoices.sparkSession, out)
     if state is None:
         return invoices.sparkSession.createDataFrame([], "invoice_no bigint, rows bigint, distinct_clients bigint")
     return state.where(F.col("rows") >= 2).select(
@@ -82,10 +82,10 @@ def time_fees(time_logs: DataFrame, tables: str, checkpoint: str) -> DataFrame:
     out = tables + "/time_entries"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(billing.latest_versions(batch), out, ["entry_id"], order=[F.col("received_at")])
+        upsert(billing.latest_versions(batch), out, ["entry_id"], order=["received_at"])
 
     run_to_end(time_logs.writeStream.foreachBatch(write), checkpoint)
-    entries = read_merged(time_logs.sparkSession, out)
+    entries = read_table(time_logs.sparkSession, out)
     if entries is None:
         entries = time_logs.sparkSession.createDataFrame([], time_logs.schema)
     return timing.price(entries).select("entry_id", "duration", "rate", "seconds", "hours", "hours_text", "fee")
@@ -99,8 +99,7 @@ def daily_fees(time_logs: DataFrame, tables: str, checkpoint: str) -> DataFrame:
     versions that win over what is stored, writes their effect on the
     (client, day) groups as deltas under its batch id (+1 entry and its fee
     for the new version, -1 and the old fee for the replaced one), and then
-    upserts the entries. Work per batch follows the batch and the hash buckets
-    it touches. A replayed batch finds its own earlier changes by batch id,
+    upserts the entries. What is written follows the batch. A replayed batch finds its own earlier changes by batch id,
     compares against the versions they replaced and writes the same deltas
     again, so nothing is counted twice. The daily table is the sum of the deltas.
     """
@@ -118,7 +117,7 @@ def daily_fees(time_logs: DataFrame, tables: str, checkpoint: str) -> DataFrame:
             "entry_id", "client_key", utc_date(F.col("logged_at")).alias("day"),
             F.coalesce("fee", F.lit(0)).cast("bigint").alias("fee"), "received_at",
         )
-        stored = rows_for_keys(spark, entries_path, new.select("entry_id"), ["entry_id"])
+        stored = rows_for_keys(spark, entries_path, new)
         if stored is None:
             before = new.select("entry_id").where(F.lit(False)).withColumn(
                 "before", F.struct(*[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in version])
@@ -207,14 +206,14 @@ def unpaid_invoices(
         return overdue_not_marked_paid(invoices, marks, as_of).select(*UNPAID_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if read_or_none(spark, base_path) is None:
+        if read_table(spark, base_path) is None:
             replace_all(base(), base_path)
         found = numbers_in_statements(batch, invoices).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         (found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(found_path))
 
     run_to_end(lines.writeStream.foreachBatch(write), checkpoint)
-    start = read_or_none(spark, base_path)
+    start = read_table(spark, base_path)
     start = base() if start is None else start.select(*UNPAID_COLUMNS)
     found = read_or_none(spark, found_path)
     if found is None:
@@ -240,7 +239,7 @@ def late_statement_files(lines: DataFrame, tables: str, checkpoint: str, lag_day
 
     run_to_end(per_file.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     spark = lines.sparkSession
-    files = read_merged(spark, out)
+    files = read_table(spark, out)
     if files is None:
         return spark.createDataFrame(
             [], "file_name string, covered_month date, arrived_at timestamp, lines bigint, "

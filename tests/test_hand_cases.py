@@ -11,6 +11,7 @@ from ledgerline.functions import timing
 from ledgerline.functions.text import with_description_text
 from ledgerline.operators import billing, documents, ledger, receivables, revenue
 from ledgerline.sources import files
+from ledgerline.sources.merge import read_table
 
 AS_OF = "2025-04-15"
 D = dt.date.fromisoformat
@@ -201,11 +202,11 @@ def test_an_export_keeps_documents_of_other_invoices(spark, tmp_path):
 
     def export(*rows):
         docs = spark.createDataFrame([(n, m and D(m), f"{n}.txt", t) for n, m, t in rows], schema)
-        old = spark.read.schema(schema).parquet(path) if (tmp_path / "documents").exists() else None
-        documents.export_documents(docs, docs.select("invoice_no"), path, old)
-        return {r.invoice_no: r.text for r in spark.read.schema(schema).parquet(path).collect()}
+        assert dict(documents.export_documents(docs, docs.select("invoice_no"), path).dtypes)["issue_month"] == "date"
+        return {r.invoice_no: r.text for r in read_table(spark, path).collect()}
 
-    export((1, None, "a"), (3, "2025-01-01", "c"), (4, "2025-02-01", "d"))
+    assert export((1, None, "a")) == {1: "a"}
+    export((3, "2025-01-01", "c"), (4, "2025-02-01", "d"))
     assert export((2, None, "b")) == {1: "a", 2: "b", 3: "c", 4: "d"}
     # the only document of January moves to February
     assert export((3, "2025-02-01", "new")) == {1: "a", 2: "b", 3: "new", 4: "d"}

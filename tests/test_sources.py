@@ -13,7 +13,7 @@ from ledgerline import schemas
 from ledgerline.operators import documents
 from ledgerline.plans import ingest_jobs
 from ledgerline.sources import files, ingest
-from ledgerline.sources.merge import read_or_none
+from ledgerline.sources.merge import read_table
 
 D = dt.date.fromisoformat
 
@@ -65,8 +65,8 @@ def test_ingest_ledger_replaces_tables_on_rerun(spark, ledger_folder):
     for _ in range(2):
         out = ingest.ingest_ledger(inv, clients, starts, target)
         assert out.count() == 3
-    assert spark.read.parquet(f"{target}/billing_clients").count() == 2
-    assert spark.read.parquet(f"{target}/coop_starts").count() == 2
+    assert read_table(spark, f"{target}/billing_clients").count() == 2
+    assert read_table(spark, f"{target}/coop_starts").count() == 2
 
 
 def test_paid_list_json(spark):
@@ -128,14 +128,14 @@ def test_export_replaces_only_batch_numbers(spark):
     def export(invoices, numbers):
         batch = documents.export_batch_numbers(invoices, "2025-03-01", 7, numbers)
         docs = documents.invoice_documents(invoices.join(batch, "invoice_no", "left_semi"), clients, None, issuer)
-        return documents.export_documents(docs, batch, table, read_or_none(spark, table))
+        return documents.export_documents(docs, batch, table)
 
     assert export(inv, [1, 2, 3]).count() == 3
-    before = {r.invoice_no: r.text for r in spark.read.parquet(table).collect()}
+    before = {r.invoice_no: r.text for r in read_table(spark, table).collect()}
     # invoice 2 is re-issued in March: its old January document must go
     moved = inv.withColumn("issued_on", F.when(F.col("invoice_no") == 2, F.lit(D("2025-03-02"))).otherwise(F.col("issued_on")))
     assert export(moved, [2]).count() == 1
-    after = {r.invoice_no: (r.text, r.issue_month) for r in spark.read.parquet(table).collect()}
+    after = {r.invoice_no: (r.text, r.issue_month) for r in read_table(spark, table).collect()}
     assert set(after) == {1, 2, 3}
     assert after[1][0] == before[1] and after[3][0] == before[3]
     assert after[2][1] == D("2025-03-01") and "02. 03. 2025" in after[2][0]
@@ -171,7 +171,7 @@ def test_export_job_rerun_gives_the_same_table(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     table = tempfile.mkdtemp(prefix="export-job-") + "/documents"
     first = spark_rows(document_jobs.run_invoice_export(spark, data_dir, table_path=table))
-    stored = spark_rows(spark.read.parquet(table).select("invoice_no", "issue_month", "file_name", "text"))
+    stored = spark_rows(read_table(spark, table).select("invoice_no", "issue_month", "file_name", "text"))
     second = spark_rows(document_jobs.run_invoice_export(spark, data_dir, table_path=table))
     assert first and not diff(first, second)
-    assert not diff(stored, spark_rows(spark.read.parquet(table).select("invoice_no", "issue_month", "file_name", "text")))
+    assert not diff(stored, spark_rows(read_table(spark, table).select("invoice_no", "issue_month", "file_name", "text")))
