@@ -14,6 +14,7 @@ import inspect
 
 from ledgerline.plans import (
     billing_jobs,
+    bookkeeping_jobs,
     document_jobs,
     ingest_jobs,
     ledger_jobs,
@@ -26,7 +27,7 @@ from ledgerline.plans import (
 from ledgerline.session import build_session
 
 MODULES = [ledger_jobs, revenue_jobs, receivables_jobs, billing_jobs, document_jobs, statement_jobs,
-           outlook_jobs, ingest_jobs, stream_jobs]
+           outlook_jobs, ingest_jobs, stream_jobs, bookkeeping_jobs]
 
 
 def jobs() -> dict:

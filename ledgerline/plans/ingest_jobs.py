@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline import schemas
 from ledgerline.session import ensure_checkpoint_dir, job_folder
-from ledgerline.sources import ingest
+from ledgerline.sources import files, ingest
+from ledgerline.sources.merge import replace_all
 from ledgerline.sources.tables import Tables
 from ledgerline.streaming.common import job_paths, read_stream, run_to_end, table_schema, table_stream_path
 
@@ -26,6 +28,18 @@ def run_ingest_ledger(spark: SparkSession, data_dir: str, target: str | None = N
     return ingest.ingest_ledger(t.invoices, t.billing_clients, t.coop_starts, out)
 
 
+def run_ingest_folder(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the hand-kept files of a folder into typed tables: ledger, register, starts, paid list and supplier."""
+    base = folder.rstrip("/")
+    out = _target(spark, "ingest_folder", folder, target)
+    invoices, clients, starts = files.read_ledger_folder(spark, base)
+    if starts is None:
+        starts = spark.createDataFrame([], schemas.COOP_STARTS)
+    ingest.ingest_paid_marks(files.read_paid_list(spark, f"{base}/{files.PAID_FILE}"), out)
+    replace_all(files.read_supplier(spark, f"{base}/{files.CONFIGURATION_FILE}"), f"{out}/issuer_profile")
+    return ingest.ingest_ledger(invoices, clients, starts, out)
+
+
 def run_ingest_paid_marks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     out = _target(spark, "ingest_paid_marks", data_dir, target)
     return ingest.ingest_paid_marks(Tables(spark, data_dir).paid_marks, out)

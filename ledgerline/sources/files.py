@@ -30,6 +30,13 @@ STARTS_FILE = "klienti_zacatek_spoluprace.csv"
 START_HEADERS = {"odběratel": "client_key", "začátek": "started_on"}
 PAID_FILE = "zaplaceno.json"
 STATEMENTS_FOLDER = "vypisy"
+# The supplier's own details: an object in the configuration file, and the profile column each name is read into.
+CONFIGURATION_FILE = "konfigurace.json"
+SUPPLIER = "podnikatel"
+SUPPLIER_NAMES = {
+    "jméno": "name", "ič": "company_id", "sídlo": "address", "účet": "account", "banka": "bank",
+    "výchozí_měna": "currency", "důchod": "retirement_on",
+}
 
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -51,9 +58,8 @@ def _read_csv(spark: SparkSession, path: str, headers: dict[str, str]) -> DataFr
         # a quoted cell may hold line breaks
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        # a blank cell is null, a quoted "" is an empty text: the null marker is
-        # a character that never occurs in the files instead of the empty string
-        .option("nullValue", "\u0000")
+        # an empty cell is null, quoted or not
+        .option("nullValue", "").option("emptyValue", "")
         .csv(path)
     )
     missing = [h for h in headers if h not in raw.columns]
@@ -103,6 +109,15 @@ def read_paid_list(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_supplier(spark: SparkSession, path: str) -> DataFrame:
+    """The supplier's profile, one row, from the JSON configuration file; other settings in it are left alone."""
+    schema = f"`{SUPPLIER}` struct<{', '.join(f'`{name}`: string' for name in SUPPLIER_NAMES)}>"
+    parsed = spark.read.text(path, wholetext=True).select(F.from_json("value", schema).getField(SUPPLIER).alias("s"))
+    known = F.when(F.col("s").isNull(), F.raise_error(F.lit(f"{path} is no JSON object with {SUPPLIER}"))).otherwise(F.col("s"))
+    rows = parsed.select(known.alias("s")).select(*[F.col(f"s.`{name}`").alias(column) for name, column in SUPPLIER_NAMES.items()])
+    return rows.withColumn("retirement_on", strict_date(F.col("retirement_on"), "retirement_on"))
+
+
 def read_ledger_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     """Invoices, clients and (when the file exists) cooperation starts of a ledger folder."""
     base = folder.rstrip("/")

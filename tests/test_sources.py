@@ -160,7 +160,8 @@ def test_csv_round_trip_of_the_tables(spark, data_root, folder):
     _write_csv(t.coop_starts, files.START_HEADERS, f"{out}/{files.STARTS_FILE}")
     inv, clients, starts = files.read_ledger_folder(spark, out)
     for got, want in ((inv, t.invoices), (clients, t.billing_clients), (starts, t.coop_starts)):
-        problem = diff(spark_rows(got), spark_rows(want))
+        texts = {name: F.nullif(name, F.lit("")) for name, kind in want.dtypes if kind == "string"}  # an empty cell is null
+        problem = diff(spark_rows(got), spark_rows(want.withColumns(texts)))
         assert not problem, problem
 
 
