@@ -3,39 +3,77 @@
 import random
 
 import numpy as np
-import pyarrow as pa
+import pytest
 
 from ledgerline.llm import passages
 
 
-def shingles(text):
-    w = text.split()
-    return {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
+def edit_distance(a, b):
+    """The textbook table, cell by cell."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
 
 
-def edited_passages(n):
-    """Made-up texts of one paragraph: all share their first 17 words, and only each two neighbours are similar."""
-    rng = random.Random(2)
-    text = lambda k: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(k)]
-    start, texts = text(17), []
-    for _ in range(n):
-        own = start + text(13)
-        texts += [" ".join(own), " ".join(own[:-1] + text(1))]
-    return texts
-
-
-def test_all_edited_copies_of_a_band_are_found(spark):
-    texts = edited_passages(60)
-    sets = [shingles(t) for t in texts]
-    expected = {(j, i) for j in range(len(sets)) for i in range(j) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
-    assert len(expected) == 60
-    found = passages.repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
-    assert {(r.doc_id, r.kept_doc_id) for r in found.collect()} == expected
+def test_edit_distance_in_words():
+    rng = random.Random(8)
+    a = [[rng.randrange(6) for _ in range(20)] for _ in range(300)]
+    b = [(rng.choices(range(6), k=3) + row)[:20] if rng.random() < 0.5 else [rng.randrange(6) for _ in range(20)] for row in a]
+    got = passages.edits(np.array(a, np.uint16), np.array(b, np.uint16))
+    assert got.tolist() == [edit_distance(x, y) for x, y in zip(a, b)]
 
 
 def test_large_and_small_groups_link_the_same_paragraphs():
-    sets = passages.paragraphs(pa.array(edited_passages(60)))[-1]
-    sets = np.sort((sets >> np.uint64(32)).astype(np.uint32), 1)
+    """All share their first words, and only each two neighbours are similar."""
+    rng = np.random.default_rng(5)
+    rows = np.repeat(rng.integers(0, 2**16, (60, passages.LENGTH)), 2, 0).astype(np.uint16)
+    rows[:, :10] = rows[0, :10]
+    rows[1::2, -passages.EDITS:] += 1
+    assert all((edit_distance(rows[i].tolist(), rows[j].tolist()) <= passages.EDITS) == (i // 2 == j // 2) for i in range(0, 120, 7) for j in range(120) if i != j)
     for size in (2, 30, 120):
-        a, b = passages.similar_rows(np.arange(120) // size, sets)
+        a, b = passages.similar_rows(np.arange(120) // size, rows)
         assert sorted(zip(a.tolist(), b.tolist())) == [(k, k + 1) for k in range(0, 120, 2)]
+
+
+@pytest.fixture(scope="module")
+def made_up():
+    """Pairs of documents that share a passage, in which some words are replaced in the second one."""
+    rng = random.Random(2)
+    text = lambda k: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(k)]
+    cases, docs = [], []
+    for length in (52, 60, 100):
+        for replaced in (0, 1, 2):
+            for _ in range(60):
+                passage = text(length)
+                other = list(passage)
+                for at in rng.sample(range(length), replaced):
+                    other[at] = text(1)[0]
+                lead = rng.randint(0, 40)
+                docs += [" ".join(text(30) + passage + text(25)), "\n".join(text(lead) + other + text(30))]
+                cases.append((length, replaced, len(docs) - 2, len(docs) - 1, lead))
+    return docs, cases
+
+
+def test_whole_passages_are_found_also_with_replaced_words(spark, made_up):
+    docs, cases = made_up
+    rows = [(i, text, "x") for i, text in enumerate(docs)]
+    odd = [(-1, None, "x"), (-2, "", "x"), (None, docs[0], "x"), (0, docs[0], "x")]  # a repeated row and a row without id
+    found = passages.repeated_passages(spark.createDataFrame(rows + odd, "doc_id long, text string, node string").repartition(5)).collect()
+    spans = {}
+    for row in found:
+        if row.doc_id is not None:
+            spans.setdefault((row.kept_doc_id, row.doc_id), []).append((row.first_word, row.first_word + row.n_words))
+    assert set(spans) <= {(a, b) for _, _, a, b, _ in cases}
+    for length in (52, 60, 100):
+        for replaced in (0, 1, 2):
+            covered = [sum(min(end, lead + length) - max(start, lead) for start, end in spans.get((a, b), []))
+                       for n, r, a, b, lead in cases if (n, r) == (length, replaced)]
+            beyond = [end - start for n, r, a, b, lead in cases if (n, r) == (length, replaced) for start, end in spans.get((a, b), [])]
+            recall, share = np.mean(np.array(covered) > 0), np.mean([c for c in covered if c]) / length
+            print(length, replaced, recall, round(share, 2))
+            assert max(beyond) <= length + passages.EDITS
+            assert recall >= (1 if replaced == 0 else 0.9) and share >= (0.9 if replaced == 0 else 0.6)
+    assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
