@@ -158,5 +158,8 @@ def run_mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_by_rate(docs: DataFrame) -> DataFrame:
     """``docs`` with each row repeated as often as ``mix_documents`` says, with the same columns."""
-    mixed = mix_documents(docs)
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(docs.columns)
+    # The columns that mixing adds must not replace those of the documents.
+    own = {c: f"_own_{c}" for c in ("tokens", "domains", "rate", "copies") if c in docs.columns}
+    mixed = mix_documents(docs.withColumnsRenamed(own))
+    repeated = mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return repeated.select([F.col(own.get(c, c)).alias(c) for c in docs.columns])

@@ -41,6 +41,8 @@ def bands_for(recall: float, similarity: float, rows: int = ROWS) -> int:
 BANDS = bands_for(0.85, (WIDTH - 2) / (WIDTH + 2))
 # The text on either side of a paragraph is known by hashes of its next STEP words, twice as many and so on.
 STEP, STEPS, STEP_BITS = 6, 5, 12
+# Enough for the words of the longest text that Spark can hold.
+PLACE_BITS = 31
 # A band is cut into eight blocks at least when it has more paragraphs than BLOCK, and into blocks of about LARGE at most.
 BLOCK, LARGE = 1024, 4096
 # In groups of up to so many paragraphs every two are compared, for all groups at once.
@@ -80,18 +82,13 @@ def paragraphs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     if size < 1:
         none = np.zeros(0, np.uint64)
         return none.astype(int), none.astype(int), none, np.zeros((0, BANDS), np.uint64), np.zeros((0, LENGTH), np.uint16), none, none
-    # The lowest start in any AROUND places; the first of equal ones, as the place breaks ties within a repeated word.
-    order = mix(grams + np.uint64(77))
+    # The lowest start in any AROUND places. The place is part of the number: it breaks ties, and tells where the lowest one is.
+    order = mix(grams[:size] + np.uint64(77))
     inside = words.row[:size] == words.row[LENGTH - 1:]
-    order = np.where(inside, order[:size], np.uint64(2**64 - 1))
+    order[~inside] = np.uint64(2**64 - 1)
+    order = order >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(size, dtype=np.uint64)
     starts = np.zeros(size, bool)
-    if size >= AROUND:
-        view = np.lib.stride_tricks.sliding_window_view(order, AROUND)
-        for at in range(0, len(view), 1 << 16):
-            part = view[at:at + (1 << 16)]
-            starts[at + np.arange(len(part)) + part.argmin(1)] = True
-    else:
-        starts[order.argmin()] = True
+    starts[(_lowest(order, min(AROUND, size)) & np.uint64(2**PLACE_BITS - 1)).astype(np.int64)] = True
     at = np.flatnonzero(starts & inside)
     lows = [_lowest(mix(grams ^ np.uint64(k * 0x5851F42D4C957F2D & (2**64 - 1))), WIDTH)[at] for k in range(1, BANDS * ROWS + 1)]
     bands = np.stack([mix(sum(lows[b * ROWS + r] * np.uint64(2 * r + 3) for r in range(ROWS)) + np.uint64(b)) for b in range(BANDS)], 1)
@@ -108,8 +105,9 @@ def edits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     size = a.shape[1]
     top, score = np.int64(size - 1), np.full(len(a), size)
     more, less = np.full(len(a), (1 << size) - 1), np.zeros(len(a), np.int64)
+    bit = (1 << np.arange(size)).astype(np.float32)
     for j in range(size):
-        same = ((a == b[:, j:j + 1]) * (1 << np.arange(size))).sum(1)
+        same = ((a == b[:, j:j + 1]).astype(np.float32) @ bit).astype(np.int64)
         level = ((same & more) + more ^ more) | same
         up, down = less | ~(level | more), more & level
         score += (up >> top & 1) - (down >> top & 1)
@@ -119,7 +117,11 @@ def edits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return edits(a, b) <= EDITS
+    """Whether a few edits turn one row into the other; most similar ones only have words replaced."""
+    alike = (a != b).sum(1) <= EDITS
+    rest = np.flatnonzero(~alike)
+    alike[rest] = edits(a[rest], b[rest]) <= EDITS
+    return alike
 
 
 def similar_rows(group: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -247,25 +247,27 @@ class PieceTable:
 
     def encode_pieces(self, texts: list[str]) -> list[bytes]:
         """The same for texts that are normalised, with ``SPACE`` for spaces."""
-        return by_words(texts, self.words, self.known, self.encode_words)
+        return by_words(texts, self.words, [(self.known, self.encode_words)])[0]
 
 
-def by_words(texts: list[str], words: re.Pattern, known: dict[str, bytes], encode: Callable[[list[str]], list[bytes]]) -> list[bytes]:
-    """The joined ids of all words of each text. ``encode`` is asked for those not ``known``, which are remembered."""
-    out: list[bytes] = []
+def by_words(texts: list[str], words: re.Pattern, encoders: list[tuple[dict[str, bytes], Callable[[list[str]], list[bytes]]]]) -> list[list[bytes]]:
+    """The joined ids of all words of each text, for each encoder. It is asked for words that are not in its dictionary, where they are kept."""
+    out: list[list[bytes]] = [[] for _ in encoders]
     size, held = 0, []
     for at, text in enumerate(texts, 1):
         held.append(words.findall(text))
         size += len(text)
         if size < BLOCK and at < len(texts):
             continue
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = list(set().union(*held).difference(known))
-        known.update(zip(new, encode(new)))
-        out += [b"".join(map(known.__getitem__, found)) for found in held]
-        for word in new:
-            if len(word) > LONG_WORD:
+        if len(encoders[0][0]) > REMEMBERED:
+            for known, _ in encoders:
+                known.clear()
+        new = list(set().union(*held).difference(encoders[0][0]))
+        long = [word for word in new if len(word) > LONG_WORD]
+        for (known, encode), joined in zip(encoders, out):
+            known.update(zip(new, encode(new)))
+            joined += [b"".join(map(known.__getitem__, found)) for found in held]
+            for word in long:
                 del known[word]
         size, held = 0, []
     return out

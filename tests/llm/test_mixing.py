@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm.mixing import mix_documents
+from ledgerline.llm.mixing import mix_documents, repeat_by_rate
 
 
 @pytest.fixture(scope="module")
@@ -30,3 +30,12 @@ def test_sources_and_languages_reach_their_targets(docs):
     assert mixed.where("rate < 1").count() == 0
     assert shares(mixed, "source") == pytest.approx({"big": 0.25, "a": 0.25, "b": 0.3, None: 0.2}, abs=0.01)
     assert shares(mixed, "lang") == pytest.approx({"en": 0.6, "fr": 0.4}, abs=0.01)
+
+
+def test_repeating_keeps_the_columns_and_all_rows(docs):
+    more = docs.select("*", F.lit(-7).alias("tokens"), F.lit("mine").alias("rate")).union(docs.limit(1).selectExpr("-1L", "null", "null", "null", "-7", "'mine'"))
+    out = repeat_by_rate(more)
+    assert out.columns == more.columns
+    assert {(r.tokens, r.rate) for r in out.select("tokens", "rate").distinct().collect()} == {(-7, "mine")}
+    assert out.select("doc_id").distinct().count() == more.count()
+    assert repeat_by_rate(more.where("false")).collect() == []
