@@ -269,12 +269,12 @@ def invoice_number_gaps(invoices: DataFrame, sequence_digits: int = SEQUENCE_DIG
     within a year's range is worth checking. Numbers whose successor is
     absent and numbers whose predecessor is absent are found with anti joins
     on the number (no sort of a whole year in one task); only those few
-    boundaries are then paired, in order, within each year. Numbers too long to
+    boundaries are then paired, in order, within each year. Numbers too long or short to
     begin with a year of four digits are mistyped and belong to no series.
     """
     base = 10 ** sequence_digits
     nums = (
-        invoices.where((F.col("invoice_no") > 0) & (F.col("invoice_no") < 10_000 * base))
+        invoices.where((F.col("invoice_no") >= 1_000 * base) & (F.col("invoice_no") < 10_000 * base))
         .select("invoice_no").distinct()
         .select("invoice_no", (F.col("invoice_no") / F.lit(base)).cast("bigint").alias("year"))
     )

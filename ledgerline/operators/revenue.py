@@ -272,8 +272,7 @@ def top_clients(invoices: DataFrame, clients: DataFrame, k: int = 10) -> DataFra
         .groupBy("client_key")
         .agg(F.min("client_name").alias("client_name"))
     )
-    # ``top`` holds at most k rows, so broadcasting it is bounded by the parameter
-    ranked = names.join(F.broadcast(top), "client_key", "right")
+    ranked = top.join(names, "client_key", "left")
     order = Window.orderBy(F.col("revenue").desc(), F.col("client_key").asc())
     return ranked.select(
         F.row_number().over(order).cast("int").alias("rank"), "client_key", "client_name", "revenue"

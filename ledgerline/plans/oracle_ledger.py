@@ -116,7 +116,7 @@ HAVING COUNT(*) FILTER (WHERE i.issued_on < s.started_on) > 0
 """
 
 INVOICE_NUMBER_GAPS_SQL = """
-WITH n AS (SELECT DISTINCT invoice_no, invoice_no // 1000000000 AS y FROM invoices WHERE invoice_no > 0),
+WITH n AS (SELECT DISTINCT invoice_no, invoice_no // 1000000000 AS y FROM invoices WHERE invoice_no >= 1000000000000),
 s AS (SELECT y, invoice_no, lead(invoice_no) OVER (PARTITION BY y ORDER BY invoice_no) AS nxt FROM n)
 SELECT CAST(y AS INTEGER) AS year, invoice_no + 1 AS first_missing, nxt - 1 AS last_missing,
        nxt - invoice_no - 1 AS missing

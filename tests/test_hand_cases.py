@@ -219,7 +219,7 @@ def test_a_long_invoice_number_is_sent_as_message(book):
 
 
 def test_number_gaps_survive_a_mistyped_number(spark):
-    numbers = spark.createDataFrame([(2025000000001,), (2025000000004,), (9223372036854775807,)], "invoice_no bigint")
+    numbers = spark.createDataFrame([(2025000000001,), (2025000000004,), (9223372036854775807,), (2025001,), (2025005,)], "invoice_no bigint")
     assert [tuple(r) for r in ledger.invoice_number_gaps(numbers).collect()] == [(2025, 2025000000002, 2025000000003, 2)]
 
 
