@@ -32,7 +32,7 @@ from ledgerline.llm.tables import read
 SPACE = "▁"  # stands for a space in pieces
 MODEL = "piece_bpe_32k.model"
 # Words of up to LONG_WORD characters are remembered by each Python worker, about so many; BLOCK characters of text are encoded at once.
-REMEMBERED, LONG_WORD, BLOCK = 1 << 19, 64, 1 << 22
+REMEMBERED, LONG_WORD, BLOCK = 3 << 18, 64, 1 << 22
 NEVER = float("-inf")
 
 
@@ -230,15 +230,23 @@ class PieceTable:
             return []
         size = np.array(list(map(len, words)))
         foreign = self.letter[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)] == 0
-        plain = (size <= LONG_WORD) & ~np.logical_or.reduceat(foreign, np.cumsum(size) - size)
-        order = np.flatnonzero(plain)[np.argsort(-size[plain], kind="stable")].tolist()
-        out: list[bytes] = [b""] * len(words)
-        for at, ids in zip(order, self._short_words([words[at] for at in order])):
-            out[at] = ids
-        for at in np.flatnonzero(~plain).tolist():
-            parts = self.foreign.split(words[at])  # every second one is a character that is no piece
-            out[at] = b"".join([np.array([self.bytes[b] for b in part.encode()], "<i4").tobytes() if k % 2 else self._long_word(part)
-                                for k, part in enumerate(parts) if part])
+        mixed = np.flatnonzero(np.logical_or.reduceat(foreign, np.cumsum(size) - size)).tolist()
+        parts = {at: self.foreign.split(words[at]) for at in mixed}  # every second one is a character that is no piece
+        whole = [word for at, word in enumerate(words) if at not in parts] + [part for of in parts.values() for part in of[::2] if part]
+        size = np.array(list(map(len, whole)), np.int64)
+        order = np.flatnonzero(size <= LONG_WORD)[np.argsort(-size[size <= LONG_WORD], kind="stable")].tolist()
+        ids: list[bytes] = [b""] * len(whole)
+        for at, found in zip(order, self._short_words([whole[at] for at in order])):
+            ids[at] = found
+        for at in np.flatnonzero(size > LONG_WORD).tolist():
+            ids[at] = self._long_word(whole[at])
+        if not parts:
+            return ids
+        rest = iter(ids)
+        out = [b"" if at in parts else next(rest) for at in range(len(words))]
+        for at, of in parts.items():
+            out[at] = b"".join([np.array([self.bytes[b] for b in part.encode()], "<i4").tobytes() if k % 2 else next(rest)
+                                for k, part in enumerate(of) if part])
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
