@@ -315,7 +315,9 @@ def decoder(model: bytes) -> Callable[[Column | str], Column]:
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         library = table(model).library
-        return pa.array([None if row is None else library.decode(row) for row in (x.as_py() if x.is_valid else None for x in ids)], pa.string())
+        flat, at = ids.values.to_numpy(), ids.offsets.to_numpy()
+        texts = [library.decode(flat[a:b].tolist()) for a, b in zip(at[:-1], at[1:])]
+        return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     return decode
 
