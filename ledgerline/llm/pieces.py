@@ -25,14 +25,13 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.llm.tables import read
 
 SPACE = "▁"  # stands for a space in pieces
 MODEL = "piece_bpe_32k.model"
 # Words of up to LONG_WORD characters are remembered by each Python worker, about so many; BLOCK characters of text are encoded at once.
-REMEMBERED, LONG_WORD, BLOCK = 3 << 18, 64, 1 << 22
+REMEMBERED, LONG_WORD, BLOCK = 1 << 18, 64, 1 << 22
 NEVER = float("-inf")
 
 
@@ -292,6 +291,18 @@ def read_model(spark: SparkSession, path: str) -> bytes:
         return file.read()
 
 
+def _encoded(pieces: PieceTable, texts: pa.Array, ends: bool) -> pa.ListArray:
+    first, last = ((np.array([i], "<i4").tobytes() for i in (pieces.library.bos_id(), pieces.library.eos_id())) if ends else (b"", b""))
+    rows = [first + row + last for row in pieces.encode([text or "" for text in texts.to_pylist()])]
+    offsets = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+
+
+def _rows(ids: pa.ListArray) -> Iterator[np.ndarray]:
+    flat, at = ids.values.to_numpy(), ids.offsets.to_numpy()
+    return (flat[a:b] for a, b in zip(at[:-1], at[1:]))
+
+
 def encoder(model: bytes, ends: bool = True) -> Callable[[Column | str], Column]:
     """A function from a text column to its ids, an array; with ``ends``, between the ids for begin and end.
 
@@ -300,13 +311,9 @@ def encoder(model: bytes, ends: bool = True) -> Callable[[Column | str], Column]
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        pieces = table(model)
-        first, last = ((np.array([i], "<i4").tobytes() for i in (pieces.library.bos_id(), pieces.library.eos_id())) if ends else (b"", b""))
-        rows = [first + row + last for row in pieces.encode([text or "" for text in texts.to_pylist()])]
-        offsets = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+        return _encoded(table(model), texts, ends)
 
-    return encode
+    return encode.asNondeterministic()  # else Spark would encode again for each function that is given the ids
 
 
 def decoder(model: bytes) -> Callable[[Column | str], Column]:
@@ -314,24 +321,34 @@ def decoder(model: bytes) -> Callable[[Column | str], Column]:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        library = table(model).library
-        flat, at = ids.values.to_numpy(), ids.offsets.to_numpy()
-        texts = [library.decode(flat[a:b].tolist()) for a, b in zip(at[:-1], at[1:])]
+        texts = [table(model).library.decode(row.tolist()) for row in _rows(ids)]
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     return decode
 
 
-@F.arrow_udf(T.StringType())
-def _ids_digest(ids: pa.Array) -> pa.Array:
-    flat = ids.flatten().to_numpy()
-    at = ids.offsets.to_numpy() - ids.offsets[0].as_py()
-    return pa.array([sha256(flat[a:b].astype("<u4").tobytes()).hexdigest() for a, b in zip(at[:-1], at[1:])], pa.string())
+def round_trip_digests(documents: DataFrame, model: bytes) -> DataFrame:
+    """For each ``doc_id``, how many ids its ``text`` has, and SHA-256 digests of the ids and of the text that they decode to.
+
+    The digest of ids is taken over unsigned 32-bit integers, lowest byte first. Ids and decoded texts stay in the
+    Python worker that made them, one document at a time beside the ids of its batch. A null text counts as empty.
+    """
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = table(model)
+        for batch in batches:
+            ids = _encoded(pieces, batch.column("text"), ends=True)
+            found = [(len(row), sha256(row.astype("<u4").tobytes()).hexdigest(), sha256(pieces.library.decode(row.tolist()).encode()).hexdigest())
+                     for row in _rows(ids)]
+            counts, of_ids, of_texts = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()),
+                                              pa.array(of_texts, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    key = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(digests, f"doc_id {key}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def run_encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's ids and the text they decode to, as digests."""
     model = read_model(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL))
-    encoded = read(spark, data_dir, "documents").select("doc_id", encoder(model)("text").alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_digest("ids").alias("ids_sha256"),
-                          F.sha2(decoder(model)("ids").cast("binary"), 256).alias("decoded_sha256"))
+    return round_trip_digests(read(spark, data_dir, "documents"), model)

@@ -2,6 +2,7 @@
 
 import os
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -48,3 +49,15 @@ def test_columns_of_ids_and_texts(spark, model):
     assert encoded.where("false").select(F.size("ids")).collect() == []
     bare = docs.where("doc_id = 4").select(pieces.encoder(model, ends=False)("text")).first()[0]
     assert bare == library.encode(rows[4][1])
+
+
+def test_digests_of_a_round_trip(spark, model):
+    texts = [None, *ODD, ODD[4]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("ids_sha256", F.lit("other"))
+    got = {row.doc_id: tuple(row)[1:] for row in pieces.round_trip_digests(docs, model).collect()}
+    library = pieces.table(model).library
+    for number, text in enumerate(texts):
+        ids = library.encode(text or "", add_bos=True, add_eos=True)
+        written = b"".join(i.to_bytes(4, "little") for i in ids)
+        assert got[number] == (len(ids), sha256(written).hexdigest(), sha256(library.decode(ids).encode()).hexdigest())
+    assert pieces.round_trip_digests(docs.where("false"), model).collect() == []
