@@ -9,18 +9,19 @@ firsts AS (SELECT file_name FROM files QUALIFY row_number() OVER (PARTITION BY c
 cells AS (
     SELECT file_name, line_no, CASE
         WHEN file_name LIKE '%.csv%' AND regexp_matches(line, '^[0-9]{4}-[0-9]{2}-[0-9]{2};')
-            THEN [split_part(line, ';', 1), split_part(line, ';', 2), split_part(line, ';', 4)]
+            THEN [split_part(line, ';', 1), split_part(line, ';', 2), split_part(line, ';', 4), split_part(line, ';', 5)]
         WHEN file_name LIKE '%.html%' AND line LIKE '<tr><td>%'
             THEN [substr(split_part(line, '</td>', 1), 9), replace(split_part(line, '</td>', 5), '<td>', ''),
-                  replace(split_part(line, '</td>', 3), '<td>VS&nbsp;', '')]
+                  replace(split_part(line, '</td>', 3), '<td>VS&nbsp;', ''), replace(split_part(line, '</td>', 2), '<td>', '')]
         WHEN file_name LIKE '%.txt%' AND regexp_matches(line, '^[0-9]{2}/[0-9]{2}/[0-9]{4} ')
-            THEN [split_part(line, '  ', 1), split_part(line, '  ', 4), substr(split_part(line, '  ', 3), 4)] END AS c
+            THEN [split_part(line, '  ', 1), split_part(line, '  ', 4), substr(split_part(line, '  ', 3), 4), split_part(line, '  ', 5)] END AS c
     FROM bank_lines SEMI JOIN firsts USING (file_name)),
-incoming AS (
+typed AS (
     SELECT file_name, line_no,
         coalesce(try_strptime(c[1], '%Y-%m-%d'), try_strptime(c[1], '%d.%m.%Y'), try_strptime(c[1], '%d/%m/%Y'))::DATE AS booked_on,
-        replace(regexp_replace(c[2], '[^0-9,.-]', '', 'g'), ',', '.')::DECIMAL(18,2) AS amount, nullif(c[3], '') AS reference
-    FROM cells WHERE c IS NOT NULL AND replace(regexp_replace(c[2], '[^0-9,.-]', '', 'g'), ',', '.')::DECIMAL(18,2) > 0)
+        replace(regexp_replace(c[2], '[^0-9,.-]', '', 'g'), ',', '.')::DECIMAL(18,2) AS amount, nullif(c[3], '') AS reference, nullif(trim(c[4]), '') AS payer
+    FROM cells WHERE c IS NOT NULL),
+incoming AS (SELECT * FROM typed WHERE amount > 0)
 """
 
 MATCH_PAYMENTS_SQL = f"""
@@ -100,3 +101,57 @@ SELECT invoice_no, issued_on, due_on, client_key, description, amount,
     CASE WHEN early IS NOT NULL THEN early WHEN count(*) FILTER (early IS NULL) OVER (PARTITION BY invoice_no) > 1 THEN 'number_conflict' END AS problem
 FROM checked
 """
+
+CASH_BOOK_SQL = f"""
+WITH {_PAYMENTS}
+SELECT year(booked_on)::INT AS year, row_number() OVER so_far AS entry_no, booked_on, file_name, line_no, reference, amount,
+    (sum(greatest(amount, 0)) OVER so_far)::DECIMAL(28,2) AS income_to_date, (sum(greatest(-amount, 0)) OVER so_far)::DECIMAL(28,2) AS expenses_to_date
+FROM typed WHERE amount <> 0
+WINDOW so_far AS (PARTITION BY year(booked_on) ORDER BY booked_on, encode(file_name), line_no)
+"""
+
+CLIENT_ACCOUNTS_SQL = f"""
+WITH {_PAYMENTS},
+owners AS (
+    SELECT p.file_name, p.line_no, i.client_key, i.invoice_no
+    FROM incoming p JOIN invoices i ON i.invoice_no::VARCHAR = p.reference
+    QUALIFY row_number() OVER (PARTITION BY p.file_name, p.line_no
+        ORDER BY coalesce(i.amount = p.amount, false) DESC, i.issued_on NULLS LAST, encode(i.client_key) NULLS LAST) = 1),
+entries AS (
+    SELECT client_key, issued_on AS day, 'invoice' AS kind, invoice_no, amount, amount AS owed
+    FROM (SELECT DISTINCT * FROM invoices) WHERE issued_on IS NOT NULL AND amount IS NOT NULL
+    UNION ALL
+    SELECT client_key, booked_on, 'payment', invoice_no, amount, -amount FROM incoming LEFT JOIN owners USING (file_name, line_no))
+SELECT client_key, row_number() OVER so_far AS entry_no, day, kind, invoice_no, amount, (sum(owed) OVER so_far)::DECIMAL(28,2) AS balance
+FROM entries
+WINDOW so_far AS (PARTITION BY client_key ORDER BY day, kind, invoice_no NULLS FIRST, amount ROWS UNBOUNDED PRECEDING)
+"""
+
+# Two numbers of one length differ in one digit, or in two neighbours that are swapped.
+_TYPO = """length(f.number) = length(l.reference) AND regexp_full_match(l.reference, '[0-9]+') AND (
+        hamming(f.number, l.reference) = 1
+        OR len(list_filter(range(1, length(f.number)), lambda i: f.number = substr(l.reference, 1, i - 1) || substr(l.reference, i + 1, 1)
+            || substr(l.reference, i, 1) || substr(l.reference, i + 2))) > 0)"""
+
+MISSING_REFERENCES_SQL = f"""
+WITH {_PAYMENTS},
+rows_ AS (SELECT DISTINCT invoice_no, invoice_no::VARCHAR AS number, client_key, issued_on, amount FROM invoices WHERE invoice_no IS NOT NULL),
+lost AS (SELECT * FROM incoming WHERE reference IS NULL OR reference NOT IN (SELECT number FROM rows_)),
+free AS (SELECT * FROM rows_ WHERE number NOT IN (SELECT reference FROM incoming WHERE reference IS NOT NULL)),
+clients AS (SELECT DISTINCT p.payer, r.client_key FROM incoming p JOIN rows_ r ON r.number = p.reference WHERE p.payer IS NOT NULL AND r.client_key IS NOT NULL),
+candidates AS (
+    SELECT l.file_name, l.line_no, f.invoice_no, coalesce({_TYPO}, false) AS typo, c.client_key IS NOT NULL AS by_payer
+    FROM lost l JOIN free f ON f.amount = l.amount AND f.issued_on <= l.booked_on
+    LEFT JOIN clients c ON c.payer = l.payer AND c.client_key = f.client_key),
+counted AS (
+    SELECT file_name, line_no, count(DISTINCT invoice_no) FILTER (typo) AS typos, min(invoice_no) FILTER (typo) AS typo_no,
+        count(DISTINCT invoice_no) FILTER (by_payer) AS payers, min(invoice_no) FILTER (by_payer) AS payer_no
+    FROM candidates GROUP BY ALL),
+found AS (
+    SELECT l.*, CASE WHEN typos = 1 THEN 'typo' WHEN payers = 1 THEN 'payer' ELSE 'none' END AS clue,
+        CASE WHEN typos = 1 THEN typo_no WHEN payers = 1 THEN payer_no END AS invoice_no
+    FROM lost l LEFT JOIN counted USING (file_name, line_no))
+SELECT file_name, line_no, booked_on, amount, reference, clue, invoice_no,
+    invoice_no IS NOT NULL AND count(*) OVER (PARTITION BY invoice_no) > 1 AS contested
+FROM found
+"""

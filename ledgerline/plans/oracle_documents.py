@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the document jobs return."""
 
+from ledgerline.plans.oracle_receivables import UNPAID_CTE
+
 _WS = "[\\x{9}-\\x{d}\\x{20}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
 
 
@@ -142,3 +144,21 @@ SELECT doc.invoice_no, CAST(date_trunc('month', doc.issued_on) AS DATE) AS issue
                     AND year(doc.started_on) <= year(doc.issued_on) THEN doc.footer ELSE '' END AS text
 FROM doc, sup
 """
+
+REMINDER_LETTERS_SQL = f"""
+WITH {UNPAID_CTE},
+open AS (SELECT DISTINCT client_key, invoice_no, due_on, amount FROM unpaid WHERE invoice_no IS NOT NULL AND amount > 0),
+known AS (
+  SELECT * FROM billing_clients WHERE client_key IS NOT NULL QUALIFY row_number() OVER (PARTITION BY client_key
+    ORDER BY encode(client_name) NULLS LAST, encode(company_id) NULLS LAST, encode(tax_id) NULLS LAST, encode(address) NULLS LAST) = 1),
+sup AS (SELECT COALESCE(MAX(account), '') AS account, COALESCE(MAX(bank), '') AS bank, COALESCE(MAX(currency), '') AS currency FROM issuer_profile),
+owed AS (
+  SELECT client_key, count(*) AS invoices, sum(amount)::DECIMAL(28,2) AS owed, min(due_on) AS oldest_due_on,
+         string_agg(invoice_no || ', splatnost ' || {_czech_date('due_on')} || ': ' || {_amount_text('amount')} || ' ' || currency || chr(10), ''
+                    ORDER BY due_on, invoice_no, amount) AS lines
+  FROM open, sup GROUP BY client_key)
+SELECT client_key, invoices, owed, oldest_due_on,
+       {_name_text('client_name')} || chr(10) || COALESCE(address, '') || chr(10) || chr(10) || 'UPOMÍNKA K 31. 03. 2026' || chr(10) || chr(10) || lines
+       || chr(10) || '█ Celkem k úhradě: ' || {_amount_text('owed')} || ' ' || currency || chr(10) || '█ Číslo účtu: ' || account || ' (' || bank || ')' AS text
+FROM owed JOIN known USING (client_key), sup
+"""

@@ -20,7 +20,7 @@ candidates AS (
   WHERE due_on < DATE '2026-03-31'
     AND (invoice_no IS NULL OR invoice_no NOT IN (SELECT invoice_no FROM paid)))"""
 
-_UNPAID_CTE = _OVERDUE_NOT_PAID_CTE + """,
+UNPAID_CTE = _OVERDUE_NOT_PAID_CTE + """,
 unpaid AS (
   SELECT * FROM candidates c
   WHERE c.invoice_no IS NULL
@@ -39,7 +39,7 @@ FROM invoices WHERE due_on < DATE '2026-03-31'
 OVERDUE_NOT_MARKED_PAID_SQL = f"WITH {_OVERDUE_NOT_PAID_CTE} SELECT * FROM candidates"
 
 UNPAID_REPORT_SQL = f"""
-WITH {_UNPAID_CTE}
+WITH {UNPAID_CTE}
 SELECT issued_on, client_key, amount, invoice_no FROM unpaid
 ORDER BY issued_on ASC NULLS LAST, invoice_no ASC NULLS LAST
 """
@@ -52,7 +52,7 @@ ORDER BY issued_on ASC NULLS LAST, invoice_no ASC NULLS LAST
 """
 
 UNPAID_BY_CLIENT_SQL = f"""
-WITH {_UNPAID_CTE}
+WITH {UNPAID_CTE}
 SELECT u.client_key,
        (SELECT MIN(client_name) FROM billing_clients c WHERE c.client_key = u.client_key) AS client_name,
        COUNT(*) AS unpaid_rows, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS unpaid_amount,
@@ -61,7 +61,7 @@ FROM unpaid u GROUP BY u.client_key
 """
 
 OVERDUE_AGING_SQL = f"""
-WITH {_UNPAID_CTE},
+WITH {UNPAID_CTE},
 bands(band, lo, hi, ord) AS (VALUES ('1-30', 1, 30, 0), ('31-60', 31, 60, 1), ('61-90', 61, 90, 2),
                                     ('91-365', 91, 365, 3), ('over_365', 366, 2147483647, 4))
 SELECT b.band, COUNT(u.due_on) AS rows, CAST(COALESCE(SUM(u.amount), 0) AS DECIMAL(28,2)) AS amount

@@ -5,7 +5,7 @@ most of these restate the batch answer.
 """
 
 from ledgerline.plans.oracle_billing import _LATEST, _PRICED, TIME_FEE_REPORT_SQL
-from ledgerline.plans.oracle_receivables import _UNPAID_CTE
+from ledgerline.plans.oracle_receivables import UNPAID_CTE
 from ledgerline.plans.oracle_revenue import MONTHLY_REVENUE_SQL
 
 _WS = "[\\x{9}-\\x{d}\\x{20}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
@@ -27,7 +27,7 @@ SELECT entry_id, client_key, logged_at, duration, rate, note, received_at FROM l
 
 STREAM_STATEMENT_LINES_SQL = "SELECT file_name, line_no, line, received_at AS arrived_at FROM bank_lines"
 
-STREAM_UNPAID_INVOICES_SQL = f"WITH {_UNPAID_CTE} SELECT issued_on, client_key, amount, invoice_no FROM unpaid"
+STREAM_UNPAID_INVOICES_SQL = f"WITH {UNPAID_CTE} SELECT issued_on, client_key, amount, invoice_no FROM unpaid"
 
 STREAM_TIME_FEES_SQL = TIME_FEE_REPORT_SQL
 
