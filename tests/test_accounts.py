@@ -9,6 +9,8 @@ from ledgerline import schemas
 from ledgerline.operators import accounts
 from ledgerline.operators.running import running_totals
 from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.plans import bookkeeping_jobs
+from ledgerline.sources.merge import read_table
 
 D = dt.date.fromisoformat
 
@@ -57,3 +59,11 @@ def test_clues_to_missing_references(spark):
     got = {r.line_no: (r.clue, r.invoice_no, r.contested) for r in accounts.missing_references(paid, invoices).collect()}
     assert got == {2: ("typo", 2025012, True), 3: ("typo", 2025012, True), 4: ("payer", 2025030, False),  # the other one was not issued yet
                    5: ("none", None, False), 6: ("none", None, False)}
+
+
+def test_payments_without_an_invoice_are_stored_once(spark, data_root, tmp_path):
+    """All payments are needed to find them, so the clues start from the stored ones."""
+    found = bookkeeping_jobs.run_missing_references(spark, f"{data_root}/sf0.001", str(tmp_path))
+    key = ("file_name", "line_no", "reference", "amount")
+    lost = read_table(spark, f"{tmp_path}/lost_payments")
+    assert sorted(map(str, lost.select(*key).collect())) == sorted(map(str, found.select(*key).collect())) != []
