@@ -72,16 +72,15 @@ def _beside(words: Words, at: np.ndarray, way: int) -> np.ndarray:
     return out
 
 
-def paragraphs(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Text, first word, hash, band hashes and word hashes of every paragraph, and what stands before and after it."""
+def _places(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of texts, hashes of the word pairs from each word on, and the first word of every paragraph."""
     words = split_words(texts)
     grams = np.zeros(len(words.hash), np.uint64)
     hashed, first = gram_hashes(words, SHINGLE)
     grams[first] = hashed
     size = len(words.hash) - LENGTH + 1
     if size < 1:
-        none = np.zeros(0, np.uint64)
-        return none.astype(int), none.astype(int), none, np.zeros((0, BANDS), np.uint64), np.zeros((0, LENGTH), np.uint16), none, none
+        return words, grams, np.zeros(0, np.int64)
     # The lowest start in any AROUND places. The place is part of the number: it breaks ties, and tells where the lowest one is.
     order = mix(grams[:size] + np.uint64(77))
     inside = words.row[:size] == words.row[LENGTH - 1:]
@@ -89,15 +88,33 @@ def paragraphs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     order = order >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(size, dtype=np.uint64)
     starts = np.zeros(size, bool)
     starts[(_lowest(order, min(AROUND, size)) & np.uint64(2**PLACE_BITS - 1)).astype(np.int64)] = True
-    at = np.flatnonzero(starts & inside)
+    return words, grams, np.flatnonzero(starts & inside)
+
+
+def _nodes(grams: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The hash of every paragraph."""
+    return mix((grams[at[:, None] + np.arange(WIDTH)] * np.arange(1, 2 * WIDTH, 2, dtype=np.uint64)).sum(1, dtype=np.uint64))
+
+
+def paragraphs(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Text, first word, hash and band hashes of every paragraph, and what stands before and after it."""
+    words, grams, at = _places(texts)
+    if not len(at):
+        none = np.zeros(0, np.uint64)
+        return none.astype(int), none.astype(int), none, np.zeros((0, BANDS), np.uint64), none, none
     lows = [_lowest(mix(grams ^ np.uint64(k * 0x5851F42D4C957F2D & (2**64 - 1))), WIDTH)[at] for k in range(1, BANDS * ROWS + 1)]
     bands = np.stack([mix(sum(lows[b * ROWS + r] * np.uint64(2 * r + 3) for r in range(ROWS)) + np.uint64(b)) for b in range(BANDS)], 1)
-    shingles = grams[at[:, None] + np.arange(WIDTH)]
-    places = np.arange(1, 2 * WIDTH, 2, dtype=np.uint64)
     begin = np.searchsorted(words.row, words.row[at])
-    inner = (words.hash[at[:, None] + np.arange(LENGTH)] >> np.uint64(48)).astype(np.uint16)
-    node = mix((shingles * places).sum(1, dtype=np.uint64))
-    return words.row[at], at - begin, node, bands, inner, _beside(words, at - 1, -1), _beside(words, at + LENGTH, 1)
+    return words.row[at], at - begin, _nodes(grams, at), bands, _beside(words, at - 1, -1), _beside(words, at + LENGTH, 1)
+
+
+def paragraph_words(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and word hashes of the different paragraphs that pass the filter ``wanted``."""
+    words, grams, at = _places(texts)
+    node = _nodes(grams, at)
+    hit = np.flatnonzero(bitmap.known(wanted, node))
+    node, first = np.unique(node[hit], return_index=True)
+    return node, (words.hash[at[hit[first], None] + np.arange(LENGTH)] >> np.uint64(48)).astype(np.uint16)
 
 
 def edits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -120,7 +137,8 @@ def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether a few edits turn one row into the other; most similar ones only have words replaced."""
     alike = (a != b).sum(1) <= EDITS
     rest = np.flatnonzero(~alike)
-    alike[rest] = edits(a[rest], b[rest]) <= EDITS
+    if len(rest):
+        alike[rest] = edits(a[rest], b[rest]) <= EDITS
     return alike
 
 
@@ -142,20 +160,26 @@ def similar_rows(group: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.n
         close = rows[near(rows, rows + step)]
         close = close[_alike(words[close], words[close + step])]
         found.append((close, close + step))
-    # In a large group each paragraph is compared with those that nothing is linked with yet.
+    # In a large group what is linked so far, all of one cluster, is compared with the rest, more and more paragraphs at once.
     for at, to in zip(start[end - start > SMALL], end[end - start > SMALL]):
-        rest, linked = np.arange(at, to), []
+        rest, linked, many = np.arange(at, to), start[:0], 1
         while len(rest):
-            if linked:
-                one = linked.pop()
+            some = linked[:many] if len(linked) else rest[:many]
+            x, y = np.nonzero(near(some[:, None], rest) & (some[:, None] != rest))
+            alike = _alike(words[some[x]], words[rest[y]])
+            x, y = x[alike], y[alike]
+            if len(linked):
+                linked = linked[many:]
+            elif len(x):  # a new cluster begins; those before are similar to nothing
+                first, many = x[0], 1
+                y = y[x == first] - first - 1
+                some, rest, x = rest[first:first + 1], rest[first + 1:], np.zeros(len(y), int)
             else:
-                one, rest = rest[0], rest[1:]
-            close = rest[near(rest, one)]
-            close = close[_alike(words[close], np.broadcast_to(words[one], (len(close), LENGTH)))]
-            if len(close):
-                found.append((np.full(len(close), one), close))
-                linked += close.tolist()
-                rest = np.setdiff1d(rest, close, assume_unique=True)
+                rest = rest[many:]
+            y, one = np.unique(y, return_index=True)
+            found.append((some[x[one]], rest[y]))
+            linked, rest = np.append(linked, rest[y]), np.delete(rest, y)
+            many = min(2 * many, SMALL)
     a, b = zip(*found)
     return np.concatenate(a), np.concatenate(b)
 
@@ -197,7 +221,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch):
-                row, first, node, bands, _, before, after = paragraphs(block.column("text"))
+                row, first, node, bands, before, after = paragraphs(block.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id").take(pa.array(row)), pa.array(first.astype(np.int32)), pa.array(node.view(np.int64)),
                      pa.array(before.view(np.int64)), pa.array(after.view(np.int64)),
@@ -207,10 +231,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch):
-                _, _, node, _, words, _, _ = paragraphs(block.column("text"))
-                hit = np.flatnonzero(bitmap.known(wanted.value, node))
-                node, at = np.unique(node[hit], return_index=True)
-                yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), pa.array([x.tobytes() for x in words[hit[at]]], pa.binary())], ["node", "words"])
+                node, words = paragraph_words(block.column("text"), wanted.value)
+                yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), pa.array([x.tobytes() for x in words], pa.binary())], ["node", "words"])
 
     bands = [f"band{b}" for b in range(BANDS)]
     found = stored(docs.mapInArrow(cut, f"doc_id long, first_word int, node long, before long, after long, {', '.join(b + ' long' for b in bands)}"))

@@ -38,6 +38,35 @@ def test_large_and_small_groups_link_the_same_paragraphs():
         assert sorted(zip(a.tolist(), b.tolist())) == [(k, k + 1) for k in range(0, 120, 2)]
 
 
+def test_large_groups_are_compared_many_rows_at_once(monkeypatch):
+    """Made-up chains in which each paragraph is similar to the one before it only, among as many that are similar to none."""
+    rng = np.random.default_rng(9)
+    chains = [rng.integers(0, 2**16, passages.LENGTH) for _ in range(60)]
+    rows, chain = [], []
+    for k, row in enumerate(chains):
+        for step in range(1 + k % 6):
+            row = row.copy()
+            row[3 * step:3 * step + 3] += 1
+            rows.append(row)
+            chain.append(k)
+    rows += [rng.permutation(rows[0]) for _ in range(1000)]
+    chain += range(60, 1060)
+    order = rng.permutation(len(rows))
+    rows, chain = np.array(rows, np.uint16)[order], np.array(chain)[order]
+    calls = []
+    edits = passages.edits
+    monkeypatch.setattr(passages, "edits", lambda a, b: calls.append(len(a)) or edits(a, b))
+    a, b = passages.similar_rows(np.zeros(len(rows), int), rows)
+    assert (chain[a] == chain[b]).all()
+    assert len(a) == len(rows) - len(set(chain.tolist()))  # as many as connect all chains, as no link closes a circle
+    root = np.arange(len(rows))
+    for _ in range(6):
+        np.minimum.at(root, a, root[b])
+        np.minimum.at(root, b, root[a])
+    assert len(set(root.tolist())) == len(set(chain.tolist()))
+    assert len(calls) < len(rows) / 4
+
+
 @pytest.fixture(scope="module")
 def made_up():
     """Pairs of documents that share a passage, in which some words are replaced in the second one."""
