@@ -7,10 +7,12 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.llm import jaccard
 from ledgerline.llm.decontaminate import find_passages, seeds
 from ledgerline.llm.jaccard import similar_groups
 from ledgerline.llm.language_model import score_texts
@@ -57,6 +59,20 @@ def test_similar_groups_equal_brute_force(docs, rows):
     assert Counter(tuple(r) for r in similar_groups(docs).drop("row_key").collect()) == expected
 
 
+@pytest.mark.parametrize("size", [300, 9_000, 100_000])
+def test_only_texts_that_can_be_similar_are_compared(size):
+    """Made-up shingle hashes: a copy with few changes, one of another number of parts, and an unrelated text."""
+    rng = np.random.default_rng(size)
+    text, other = rng.integers(0, 2**63, (2, size), np.uint64)
+    near = np.concatenate([text[size // 12:], other[:size // 12]])
+    longer = np.concatenate([text, other[:size // 5]])
+    pairs = [(text, near), (longer, text), (text, longer), (text, other)]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(4)), pa.array(range(4)), pa.array([len(a) + len(b) for a, b in pairs]),
+         *(pa.array([jaccard.part_counts(p[side]) for p in pairs]) for side in (0, 1))], ["a", "b", "sum", "pa", "pb"])
+    assert [x for kept in jaccard._close(iter([batch])) for x in kept.column("a").to_pylist()] == [0, 1, 2]
+
+
 def test_text_statistics_equal_a_plain_count(docs, rows):
     def plain(doc_id, text):
         w, text = words(text), text or ""
